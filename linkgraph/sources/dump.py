@@ -36,6 +36,19 @@ def _record_from_piece(piece, start_tag: str, end_tag: str):
     )
 
 
+def _boundary_shift(tail, head, tag: str):
+    """Characters of ``head`` that complete a start tag begun in ``tail``.
+
+    ``tail`` and ``head`` are each one character shorter than the tag, so any
+    occurrence in ``tail + head`` crosses the boundary.
+    """
+    found = F.locate(tag, F.concat(tail, head))
+    return F.when(
+        tail.isNotNull() & head.isNotNull() & (found > 0),
+        found - 1 + F.lit(len(tag)) - F.length(tail),
+    ).otherwise(F.lit(0))
+
+
 def pieces_from_chunks(
     chunks: DataFrame, start_tag: str = DEFAULT_START_TAG
 ) -> DataFrame:
@@ -46,56 +59,72 @@ def pieces_from_chunks(
     ``(chunk_no, piece_no)`` orders the pieces of a file. Chunk numbers must run
     0, 1, 2, ... without gaps, and a start tag may be cut by at most one chunk
     boundary (chunks at least as long as the tag).
+
+    Plan: every chunk row is sent, in one shuffle keyed by ``(dump_file,
+    chunk_no)``, to itself and (as short tails and heads) to its neighbours, so
+    each chunk sees the few characters around its two boundaries. A start tag cut
+    by a boundary is moved whole into the earlier chunk; each chunk is then split
+    on the tag where it lies. Only pieces still open at the end of their chunk
+    are regrouped, keyed by the chunk whose tag starts them.
     """
-    tag_len = len(start_tag)
-    keep = tag_len - 1
+    keep = len(start_tag) - 1
+    tag_re = re.escape(start_tag)
     c = chunks.select("dump_file", "chunk_no", "chunk")
 
-    # 1. A start tag cut by the boundary between chunk k-1 and chunk k: the s_k
-    #    leading characters of chunk k complete it. They move to chunk k-1, so no
-    #    tag spans a boundary afterwards.
-    prev_tail = c.select(
+    # 1. One shuffle: own text, the previous chunk's tail, the next chunk's head.
+    routed = c.select(
         "dump_file",
-        (F.col("chunk_no") + 1).alias("chunk_no"),
-        F.expr(f"right(chunk, {keep})").alias("prev_tail"),
-    )
-    joined = c.join(prev_tail, ["dump_file", "chunk_no"], "left")
-    window_text = F.concat(
-        F.coalesce(F.col("prev_tail"), F.lit("")), F.expr(f"left(chunk, {keep})")
-    )
-    found = F.locate(start_tag, window_text)
-    shift = F.when(
-        F.col("prev_tail").isNotNull() & (found > 0),
-        found - 1 + F.lit(tag_len) - F.length("prev_tail"),
-    ).otherwise(F.lit(0))
-    shifted = joined.select(
-        "dump_file", "chunk_no", "chunk", shift.alias("shift")
-    )
-    moved = shifted.select(
-        "dump_file",
-        (F.col("chunk_no") - 1).alias("chunk_no"),
-        F.expr("left(chunk, shift)").alias("moved_in"),
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("chunk_no").alias("key"), F.lit(0).alias("role"),
+                    F.col("chunk").alias("text"), F.lit(None).cast("boolean").alias("flag"),
+                ),
+                F.struct(
+                    (F.col("chunk_no") + 1).alias("key"), F.lit(1).alias("role"),
+                    F.expr(f"right(chunk, {keep})").alias("text"),
+                    (F.instr("chunk", start_tag) > 0).alias("flag"),
+                ),
+                F.struct(
+                    (F.col("chunk_no") - 1).alias("key"), F.lit(2).alias("role"),
+                    F.expr(f"left(chunk, {keep})").alias("text"),
+                    F.lit(None).cast("boolean").alias("flag"),
+                ),
+            )
+        ).alias("r"),
+    ).select("dump_file", "r.*")
+    role = F.col("role")
+    per_chunk = (
+        routed.groupBy("dump_file", F.col("key").alias("chunk_no"))
+        .agg(
+            F.max(F.when(role == 0, F.col("text"))).alias("own"),
+            F.max(F.when(role == 1, F.col("text"))).alias("prev_tail"),
+            F.max(F.when(role == 1, F.col("flag"))).alias("prev_full_tag"),
+            F.max(F.when(role == 2, F.col("text"))).alias("next_head"),
+        )
+        .filter(F.col("own").isNotNull())
     )
-    adjusted = shifted.join(moved, ["dump_file", "chunk_no"], "left").select(
+    shift = _boundary_shift(F.col("prev_tail"), F.expr(f"left(own, {keep})"), start_tag)
+    shift_next = _boundary_shift(F.expr(f"right(own, {keep})"), F.col("next_head"), start_tag)
+    adjusted = per_chunk.select(
         "dump_file",
         "chunk_no",
         F.concat(
-            F.expr("substring(chunk, shift + 1)"), F.coalesce(F.col("moved_in"), F.lit(""))
+            F.col("own").substr(shift + 1, F.lit(2147483647)),
+            F.coalesce(F.col("next_head").substr(F.lit(1), shift_next), F.lit("")),
         ).alias("text"),
-        F.col("moved_in").isNotNull().alias("has_next"),
+        F.col("next_head").isNotNull().alias("has_next"),
+        # the previous chunk holds a tag: a whole one, or the one cut by our boundary
+        (F.col("prev_full_tag") | (shift > 0)).alias("prev_has_tag"),
     )
 
     # 2. Split every adjusted chunk on the start tag. Part 0 continues the piece
     #    of an earlier tag; parts 1.. start pieces of this chunk.
     parts = adjusted.select(
-        "dump_file",
-        "chunk_no",
-        "has_next",
-        F.split(F.col("text"), re.escape(start_tag), -1).alias("parts"),
+        "dump_file", "chunk_no", "has_next", "prev_has_tag",
+        F.split(F.col("text"), tag_re, -1).alias("parts"),
     ).select(
-        "dump_file",
-        "chunk_no",
-        "has_next",
+        "dump_file", "chunk_no", "has_next", "prev_has_tag",
         F.size("parts").alias("n_parts"),
         F.posexplode("parts").alias("piece_no", "piece"),
     )
@@ -105,41 +134,34 @@ def pieces_from_chunks(
     own = F.col("piece_no") >= 1
     last = F.col("piece_no") == F.col("n_parts") - 1
     closed = own & (~last | ~F.col("has_next"))
-    final_pieces = parts.filter(closed).select(
-        "dump_file", "chunk_no", "piece_no", "piece"
-    )
+    final_pieces = parts.filter(closed).select("dump_file", "chunk_no", "piece_no", "piece")
 
     # 3. A piece still open at the end of its chunk continues through the
     #    leading parts of later chunks, up to the next chunk holding a tag. The
-    #    owner of a chunk's leading part is the nearest earlier chunk with a tag.
+    #    owner of a chunk's leading part is the nearest earlier chunk with a tag:
+    #    the previous chunk, or, after a run of chunks without tags (inside a
+    #    record longer than a chunk), the chunk before that run.
     tagless = parts.filter(F.col("n_parts") == 1).select("dump_file", "chunk_no")
     island = Window.partitionBy("dump_file").orderBy("chunk_no")
-    tagless_owner = (
+    run_owner = (
         tagless.withColumn("grp", F.col("chunk_no") - F.row_number().over(island))
-        .withColumn(
-            "island_start",
-            F.min("chunk_no").over(Window.partitionBy("dump_file", "grp")),
-        )
+        .withColumn("start", F.min("chunk_no").over(Window.partitionBy("dump_file", "grp")))
         .select(
             "dump_file",
-            "chunk_no",
-            F.when(F.col("island_start") > 0, F.col("island_start") - 1).alias("owner"),
+            (F.col("chunk_no") + 1).alias("chunk_no"),
+            F.when(F.col("start") > 0, F.col("start") - 1).alias("run_owner"),
         )
     )
-    tagged_owner = (
-        parts.filter((F.col("n_parts") > 1) & (F.col("piece_no") == 0))
-        .select("dump_file", "chunk_no", F.col("chunk_no").alias("owner"))
-    )
-    # owner of the leading part of chunk k = carry owner of chunk k - 1
-    carry = tagless_owner.unionByName(tagged_owner).select(
-        "dump_file", (F.col("chunk_no") + 1).alias("chunk_no"), "owner"
+    lead_rows = parts.filter((F.col("piece_no") == 0) & (F.col("chunk_no") > 0))
+    direct = lead_rows.filter(F.col("prev_has_tag")).select(
+        "dump_file", (F.col("chunk_no") - 1).alias("owner"), F.col("chunk_no").alias("seq"), "piece"
     )
-    leads = (
-        parts.filter((F.col("piece_no") == 0) & (F.col("chunk_no") > 0))
+    chained = (
+        lead_rows.filter(~F.coalesce(F.col("prev_has_tag"), F.lit(False)))
         .select("dump_file", "chunk_no", "piece")
-        .join(carry, ["dump_file", "chunk_no"])
-        .filter(F.col("owner").isNotNull())
-        .select("dump_file", "owner", F.col("chunk_no").alias("seq"), "piece")
+        .join(run_owner, ["dump_file", "chunk_no"])
+        .filter(F.col("run_owner").isNotNull())
+        .select("dump_file", F.col("run_owner").alias("owner"), F.col("chunk_no").alias("seq"), "piece")
     )
     open_tails = parts.filter(own & last & F.col("has_next")).select(
         "dump_file",
@@ -149,7 +171,8 @@ def pieces_from_chunks(
         "piece_no",
     )
     spanning = (
-        open_tails.unionByName(leads, allowMissingColumns=True)
+        open_tails.unionByName(direct, allowMissingColumns=True)
+        .unionByName(chained, allowMissingColumns=True)
         .groupBy("dump_file", "owner")
         .agg(
             F.min("seq").alias("first_seq"),
