@@ -8,11 +8,11 @@ The rounds are unrolled as materialized common table expressions ``r0`` ...
 from .dump_sql import EXTRACTION_CTES
 
 
-def rounds_ctes(rounds: int, damping: float = 0.85) -> str:
-    """CTEs ``deg``, ``nv``, ``r0`` .. ``r<rounds>`` over the CTE ``edges``."""
+def rounds_ctes(rounds: int, damping: float = 0.85, edges: str = "edges") -> str:
+    """CTEs ``deg``, ``nv``, ``r0`` .. ``r<rounds>`` over the edge CTE named ``edges``."""
     teleport = f"({1.0 - damping!r}e0 / (SELECT n FROM nv))"
     parts = [
-        ", deg AS (SELECT src, count(*) AS deg FROM edges GROUP BY src)",
+        f", deg AS (SELECT src, count(*) AS deg FROM {edges} GROUP BY src)",
         ", nv AS (SELECT count(*) AS n FROM deg)",
         ", r0 AS MATERIALIZED (SELECT src AS page, 1.0e0 / (SELECT n FROM nv) AS rank FROM deg)",
     ]
@@ -22,7 +22,7 @@ def rounds_ctes(rounds: int, damping: float = 0.85) -> str:
     SELECT v.src AS page, {damping!r}e0 * coalesce(i.inc, 0.0e0) + {teleport} AS rank
     FROM deg v LEFT JOIN (
         SELECT e.dst, sum(r.rank / d.deg) AS inc
-        FROM edges e JOIN deg d ON d.src = e.src JOIN r{k - 1} r ON r.page = e.src
+        FROM {edges} e JOIN deg d ON d.src = e.src JOIN r{k - 1} r ON r.page = e.src
         GROUP BY e.dst) i ON i.dst = v.src)"""
         )
     return "\n".join(parts) + "\n"
