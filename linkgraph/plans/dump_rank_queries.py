@@ -9,6 +9,7 @@ from ..operators import graph as G
 from ..operators import rank as R
 from ..operators import report as O
 from . import tables as T
+from .rank_job import rank_edges, reports_table
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
@@ -19,6 +20,16 @@ def _run(spark: SparkSession, folder: str, snapshots) -> tuple[R.PreparedGraph,
     return graph, R.iterate(graph, 8, R.DEFAULT_DAMPING, snapshots), edges
 
 
+def published_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The job's reports after rounds 1 and 8: ``iteration, page, rank``.
+
+    Pages with rank >= 5/N, one page per 32-bit rank value (the smallest).
+    Reads the chunked dump directly; :mod:`linkgraph.plans.rank_job` runs the
+    same ranking over dump files and writes its outputs.
+    """
+    return reports_table(rank_edges(T.dump_edges(spark, folder)))
+
+
 def rank_iterate(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex with its rank after round 8 and its sorted link list."""
     graph, snaps, edges = _run(spark, folder, [8])

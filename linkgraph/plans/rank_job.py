@@ -129,10 +129,10 @@ def params_from_args(args) -> RankParams:
     )
 
 
-def main(argv=None) -> None:
+def main(argv=None) -> RankResult:
     args = _parse_args(argv)
     spark = SparkSession.builder.appName("linkgraph-rank").getOrCreate()
-    run(spark, args.dumps, args.out, params_from_args(args))
+    return run(spark, args.dumps, args.out, params_from_args(args))
 
 
 if __name__ == "__main__":
