@@ -9,17 +9,21 @@ links of ``u`` (targets that are not vertices included)::
 Shares sent to targets that are not vertices are lost, so totals can fall below
 one. A vertex nothing links to keeps ``(1 - d) / N`` from round 1 on.
 
-Execution plan. The loop-invariant graph is prepared once as weighted edges
-``src, dst, w`` with ``w = m / deg`` and only vertex targets (repeated links
-folded into one row), and materialized. Each round is then one join of the
-current ranks with those edges, one aggregation per target (partial
-aggregation combines shares for popular targets before the shuffle) and one
-join back to the vertex set. Rounds are cut with ``checkpoint()`` so the plan
+Execution plan. The loop-invariant graph is prepared once and materialized:
+the link multiplicities ``src, dst, m`` (the only pass over the edge list),
+the vertices with their out-degrees, and the weighted edges ``src, dst, w``
+with ``w = m / deg`` and only vertex targets. Vertices and weighted edges are
+stored hash-partitioned on the page key with ``spark.sql.shuffle.partitions``
+partitions, and every round's ranks keep that partitioning, so the join of
+ranks with edges never moves an edge: a round shuffles only the per-partition
+partial sums of the shares (partial aggregation combines the shares of popular
+targets before the exchange). Rounds are cut with ``checkpoint()`` so the plan
 never grows and a lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +34,8 @@ from ..session import checkpoint_dir
 DEFAULT_DAMPING = 0.85
 DEFAULT_ITERATIONS = 8
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def _materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and read it back (lineage cut)."""
@@ -37,29 +43,99 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def _static_planning(spark: SparkSession):
+    """Plan without adaptive execution for the duration of the block.
+
+    A checkpoint records the hash partitioning of the plan that computed it
+    only when that plan was made statically; an adaptive plan leaves it
+    unknown, and every later join on the key would shuffle the table again.
+    """
+    old = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE, old)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _materialize_keyed(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Checkpoint ``df`` hash-partitioned on ``key``, keeping that partitioning known."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    partitions = partitions or shuffle_partitions(spark)
+    with _static_planning(spark):
+        return df.repartition(partitions, key).checkpoint(eager=True)
+
+
+def _materialize_round(df: DataFrame) -> DataFrame:
+    """Checkpoint a round's ranks; they inherit the vertices' partitioning (no shuffle)."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    with _static_planning(spark):
+        return df.checkpoint(eager=True)
+
+
 @dataclass
 class PreparedGraph:
     """Loop-invariant pieces of a ranking run."""
 
-    vertices: DataFrame  # page
-    weights: DataFrame  # src, dst, w   (dst is a vertex)
+    vertices: DataFrame  # page                (partitioned on page)
+    weights: DataFrame  # src, dst, w          (dst is a vertex; partitioned on src)
     n: int
-    outlinks: DataFrame | None = None  # page, outlinks (optional, carried for output)
+    degrees: DataFrame | None = None  # page, deg (all link occurrences)
+    pairs: DataFrame | None = None  # src, dst, m (every target, vertex or not)
     extra: dict = field(default_factory=dict)
 
 
-def prepare_from_edges(edges: DataFrame) -> PreparedGraph:
-    """Vertices, N and weighted vertex-to-vertex edges from an edge list ``src, dst``."""
-    deg = edges.groupBy("src").agg(F.count("*").alias("deg"))
-    verts = _materialize(deg.select(F.col("src").alias("page")))
-    n = verts.count()
-    pair = edges.groupBy("src", "dst").agg(F.count("*").alias("m"))
+def link_pairs(edges: DataFrame) -> DataFrame:
+    """Link multiplicities ``src, dst, m`` of an edge list (repeats folded, none dropped)."""
+    return edges.groupBy("src", "dst").agg(F.count("*").cast("bigint").alias("m"))
+
+
+def adjacency_from_pairs(pairs: DataFrame) -> DataFrame:
+    """``page, outlinks`` with every occurrence of every target, sorted."""
+    return pairs.groupBy(F.col("src").alias("page")).agg(
+        F.sort_array(F.flatten(F.collect_list(F.array_repeat("dst", F.col("m").cast("int"))))).alias(
+            "outlinks"
+        )
+    )
+
+
+def _weights(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """``src, dst, w`` for vertex targets, stored partitioned on ``src``.
+
+    The semi-join on the target runs adaptively first (a popular target is a
+    hot key there, which adaptive skew handling splits); only then is the
+    result stored by source.
+    """
     weights = (
-        pair.join(verts.withColumnRenamed("page", "dst"), "dst", "left_semi")
-        .join(deg, "src")
+        pairs.join(degrees.select(F.col("page").alias("dst")), "dst", "left_semi")
+        .join(degrees.withColumnRenamed("page", "src"), "src")
         .select("src", "dst", (F.col("m") / F.col("deg")).alias("w"))
     )
-    return PreparedGraph(vertices=verts, weights=_materialize(weights), n=n)
+    return _materialize_keyed(_materialize(weights), "src")
+
+
+def prepare_from_edges(edges: DataFrame) -> PreparedGraph:
+    """Vertices, N and weighted vertex-to-vertex edges from an edge list ``src, dst``.
+
+    The edge list is read once: everything else derives from the stored link
+    multiplicities.
+    """
+    pairs = _materialize(link_pairs(edges))
+    degrees = _materialize_keyed(
+        pairs.groupBy(F.col("src").alias("page")).agg(F.sum("m").cast("bigint").alias("deg")), "page"
+    )
+    n = degrees.count()
+    return PreparedGraph(
+        vertices=degrees.select("page"), weights=_weights(pairs, degrees), n=n,
+        degrees=degrees, pairs=pairs,
+    )
 
 
 def prepare_from_state(state: DataFrame) -> PreparedGraph:
@@ -67,20 +143,22 @@ def prepare_from_state(state: DataFrame) -> PreparedGraph:
 
     A page with a null or empty link list is a vertex that sends nothing.
     """
-    verts = _materialize(state.select("page"))
-    n = verts.count()
     links = state.filter(F.size(F.coalesce("outlinks", F.array())) > 0).select(
-        F.col("page").alias("src"),
-        F.size("outlinks").alias("deg"),
-        F.explode("outlinks").alias("dst"),
+        F.col("page").alias("src"), F.explode("outlinks").alias("dst")
     )
-    weights = (
-        links.groupBy("src", "dst", "deg")
-        .agg(F.count("*").alias("m"))
-        .join(verts.withColumnRenamed("page", "dst"), "dst", "left_semi")
-        .select("src", "dst", (F.col("m") / F.col("deg")).alias("w"))
+    pairs = _materialize(link_pairs(links))
+    degrees = _materialize_keyed(
+        state.select(
+            "page", F.coalesce(F.size("outlinks"), F.lit(0)).cast("bigint").alias("deg")
+        ),
+        "page",
+    )
+    n = degrees.count()
+    return PreparedGraph(
+        vertices=degrees.select("page"),
+        weights=_weights(pairs, degrees),
+        n=n, degrees=degrees, pairs=pairs,
     )
-    return PreparedGraph(vertices=verts, weights=_materialize(weights), n=n)
 
 
 def initial_ranks(graph: PreparedGraph) -> DataFrame:
@@ -127,13 +205,15 @@ def iterate(
     be requested too. Only the current round and requested snapshots are held.
     """
     wanted = set(snapshots) if snapshots is not None else {iterations}
-    ranks = start if start is not None else initial_ranks(graph)
-    ranks = _materialize(ranks)
+    if start is not None:
+        ranks = _materialize_keyed(start.select("page", "rank"), "page")
+    else:
+        ranks = _materialize_round(initial_ranks(graph))
     out: dict[int, DataFrame] = {}
     if 0 in wanted:
         out[0] = ranks
     for k in range(1, iterations + 1):
-        ranks = _materialize(rank_step(ranks, graph, damping))
+        ranks = _materialize_round(rank_step(ranks, graph, damping))
         if k in wanted:
             out[k] = ranks
     return out
@@ -152,9 +232,9 @@ def iterate_to_fixed_point(
     after a step of relative size ``t`` is at most ``t * d / (1 - d)``; the
     default tolerance keeps the result within 1e-8 of the exact fixed point.
     """
-    ranks = _materialize(initial_ranks(graph))
+    ranks = _materialize_round(initial_ranks(graph))
     for k in range(1, max_iterations + 1):
-        nxt = _materialize(rank_step(ranks, graph, damping))
+        nxt = _materialize_round(rank_step(ranks, graph, damping))
         if k % check_every == 0 or k == max_iterations:
             delta = (
                 nxt.join(ranks.withColumnRenamed("rank", "old"), "page")

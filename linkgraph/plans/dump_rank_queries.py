@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import graph as G
 from ..operators import rank as R
 from ..operators import report as O
 from . import tables as T
@@ -17,7 +16,8 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 def _run(spark: SparkSession, folder: str, snapshots) -> tuple[R.PreparedGraph, dict, DataFrame]:
     edges = T.dump_edges(spark, folder)
     graph = R.prepare_from_edges(edges)
-    return graph, R.iterate(graph, 8, R.DEFAULT_DAMPING, snapshots), edges
+    snapshots = list(snapshots)
+    return graph, R.iterate(graph, max(snapshots), R.DEFAULT_DAMPING, snapshots), edges
 
 
 def published_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +32,9 @@ def published_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_iterate(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex with its rank after round 8 and its sorted link list."""
-    graph, snaps, edges = _run(spark, folder, [8])
-    return snaps[8].join(G.build_adjacency(edges), "page").select("page", "rank", "outlinks")
+    graph, snaps, _ = _run(spark, folder, [8])
+    adjacency = R.adjacency_from_pairs(graph.pairs)
+    return snaps[8].join(adjacency, "page").select("page", "rank", "outlinks")
 
 
 def rank_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,14 +104,10 @@ def top_ranked_pages(spark: SparkSession, folder: str, k: int = O.DEFAULT_TOP_K)
 
 def lost_rank_by_target(spark: SparkSession, folder: str) -> DataFrame:
     """Rank that each non-vertex target absorbs in the round producing round 8."""
-    graph, snaps, edges = _run(spark, folder, [7, 8])
-    deg = edges.groupBy("src").agg(F.count("*").alias("deg"))
-    lost_pairs = (
-        edges.join(graph.vertices.withColumnRenamed("page", "dst"), "dst", "left_anti")
-        .groupBy("src", "dst")
-        .agg(F.count("*").alias("m"))
-        .join(deg, "src")
-    )
+    graph, snaps, _ = _run(spark, folder, [7])
+    lost_pairs = graph.pairs.join(
+        graph.vertices.withColumnRenamed("page", "dst"), "dst", "left_anti"
+    ).join(graph.degrees.withColumnRenamed("page", "src"), "src")
     r7 = snaps[7].withColumnRenamed("page", "src")
     return (
         lost_pairs.join(r7, "src")

@@ -25,7 +25,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import graph as G
 from ..operators import rank as R
 from ..operators import report as O
 from ..operators import wikitext as W
@@ -65,7 +64,8 @@ def rank_edges(edges: DataFrame, params: RankParams = RankParams()) -> RankResul
     snaps = R.iterate(graph, params.iterations, params.damping, params.snapshots)
     reports = {k: report(df, graph.n, params.factor, params.collapse_ties) for k, df in snaps.items()}
     return RankResult(
-        adjacency=G.build_adjacency(edges), n=graph.n, graph=graph, ranks=snaps, reports=reports
+        adjacency=R.adjacency_from_pairs(graph.pairs), n=graph.n, graph=graph, ranks=snaps,
+        reports=reports,
     )
 
 

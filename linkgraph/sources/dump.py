@@ -69,7 +69,11 @@ def pieces_from_chunks(
     """
     keep = len(start_tag) - 1
     tag_re = re.escape(start_tag)
-    c = chunks.select("dump_file", "chunk_no", "chunk")
+    # Null keys cannot be placed in a file; filtering them here, once, also keeps
+    # the scan identical in every branch below (so it is shared, not repeated).
+    c = chunks.select("dump_file", "chunk_no", "chunk").filter(
+        F.col("dump_file").isNotNull() & F.col("chunk_no").isNotNull() & F.col("chunk").isNotNull()
+    )
 
     # 1. One shuffle: own text, the previous chunk's tail, the next chunk's head.
     routed = c.select(
@@ -93,17 +97,24 @@ def pieces_from_chunks(
             )
         ).alias("r"),
     ).select("dump_file", "r.*")
-    role = F.col("role")
-    per_chunk = (
-        routed.groupBy("dump_file", F.col("key").alias("chunk_no"))
-        .agg(
-            F.max(F.when(role == 0, F.col("text"))).alias("own"),
-            F.max(F.when(role == 1, F.col("text"))).alias("prev_tail"),
-            F.max(F.when(role == 1, F.col("flag"))).alias("prev_full_tag"),
-            F.max(F.when(role == 2, F.col("text"))).alias("next_head"),
-        )
-        .filter(F.col("own").isNotNull())
+    # The rows of one key are gathered into a single array column: every later
+    # branch then reads the same exchange, so the text is scanned and shuffled
+    # once however many branches follow.
+    gathered = routed.groupBy("dump_file", F.col("key").alias("chunk_no")).agg(
+        F.collect_list(F.struct("role", "text", "flag")).alias("items")
     )
+
+    def pick(role: int, name: str):
+        return F.get(F.filter("items", lambda x: x["role"] == role), 0)[name]
+
+    per_chunk = gathered.select(
+        "dump_file",
+        "chunk_no",
+        pick(0, "text").alias("own"),
+        pick(1, "text").alias("prev_tail"),
+        pick(1, "flag").alias("prev_full_tag"),
+        pick(2, "text").alias("next_head"),
+    ).filter(F.col("own").isNotNull())
     shift = _boundary_shift(F.col("prev_tail"), F.expr(f"left(own, {keep})"), start_tag)
     shift_next = _boundary_shift(F.expr(f"right(own, {keep})"), F.col("next_head"), start_tag)
     adjusted = per_chunk.select(
