@@ -28,7 +28,7 @@ def current_page_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Latest revision of every page, merged into a stored table (tombstones kept)."""
     stored = E.merge_revisions(E.empty_revision_table(spark), _events(spark, folder))
     path = scratch_path(spark, "current-revisions")
-    stored.write.mode("overwrite").parquet(path)
+    stored.write.parquet(path)
     return E.visible_revisions(spark.read.parquet(path))
 
 

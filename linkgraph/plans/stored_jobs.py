@@ -114,10 +114,6 @@ class Resumed:
     last_round: int
 
 
-def _round_dir(out_dir: str, k: int) -> str:
-    return f"{out_dir.rstrip('/')}/run{k}"
-
-
 def resume(
     spark: SparkSession, lines: DataFrame, out_dir: str | None, start_round: int,
     end_round: int = R.DEFAULT_ITERATIONS, damping: float = R.DEFAULT_DAMPING,
@@ -125,18 +121,20 @@ def resume(
 ) -> Resumed:
     """Continue a run from the state after ``start_round`` up to ``end_round``.
 
-    Each finished round is stored under ``out_dir/run<k>`` (the text writer marks
-    a finished folder with ``_SUCCESS``). When called again, the run restarts
-    from the last stored round instead of from ``start_round``. The page set
-    and N stay those of the starting state.
+    Each finished round is stored under ``out_dir/run<k>-<attempt>``; the text
+    writer marks a finished folder with ``_SUCCESS``, so a round cut short by a
+    failure is ignored. When called again, the run restarts from the last
+    finished round instead of from ``start_round``. The page set and N stay
+    those of the starting state.
     """
     state = R._materialize(state_from_lines(lines))
     graph = R.prepare_from_state(state)
     k = start_round
     if out_dir is not None:
         for j in range(end_round, start_round, -1):
-            if S.path_exists(spark, f"{_round_dir(out_dir, j)}/_SUCCESS"):
-                stored = ST.read_lines(spark, _round_dir(out_dir, j))
+            done = S.finished_attempt(spark, out_dir, f"run{j}")
+            if done is not None:
+                stored = ST.read_lines(spark, done)
                 state = R._materialize(state_from_lines(stored))
                 k = j
                 break
@@ -144,9 +142,10 @@ def resume(
         state = R._materialize(_step(state, graph, damping))
         k += 1
         if out_dir is not None:
-            S.write_rank_state(state, _round_dir(out_dir, k))
+            S.write_rank_state(state, S.attempt_dir(out_dir, f"run{k}"))
     if out_dir is not None and report_factor is not None:
-        S.write_ranking(report(state, graph.n, report_factor), f"{out_dir.rstrip('/')}/iter{k}")
+        if S.finished_attempt(spark, out_dir, f"iter{k}") is None:
+            S.write_ranking(report(state, graph.n, report_factor), S.attempt_dir(out_dir, f"iter{k}"))
     return Resumed(state=state, n=graph.n, last_round=k)
 
 

@@ -5,7 +5,8 @@ Lines are built with ``concat_ws`` and written with the text writer, never CSV
 break cannot be written in this format; the write fails on such a key through
 ``raise_error`` inside the same job, without an extra pass over the data.
 Ranks are written with Spark's double-to-text cast, which uses Java's notation
-(``1.0E-4``).
+(``1.0E-4``). Every writer refuses a path that already exists: outputs go to
+fresh folders and are published by renaming, never by overwriting.
 """
 
 from __future__ import annotations
@@ -53,12 +54,12 @@ def ranking_lines(ranking: DataFrame) -> DataFrame:
 
 def write_adjacency(adjacency: DataFrame, path: str) -> None:
     """Write the outlink graph, ordered by page (range-partitioned sort)."""
-    adjacency_lines(adjacency).orderBy("page").select("value").write.mode("overwrite").text(path)
+    adjacency_lines(adjacency).orderBy("page").select("value").write.text(path)
 
 
 def write_rank_state(state: DataFrame, path: str) -> None:
     """Write a rank state in the form :func:`linkgraph.sources.stored.read_rank_state` reads."""
-    state_lines(state).select("value").write.mode("overwrite").text(path)
+    state_lines(state).select("value").write.text(path)
 
 
 def write_ranking(ranking: DataFrame, path: str) -> None:
@@ -67,21 +68,18 @@ def write_ranking(ranking: DataFrame, path: str) -> None:
         ranking_lines(ranking)
         .orderBy(F.desc("rank"), F.asc("page"))
         .select("value")
-        .write.mode("overwrite")
-        .text(path)
+        .write.text(path)
     )
 
 
 def write_count(spark: SparkSession, n: int, path: str) -> None:
     """Write the count file: the single line ``N=`` TAB n."""
-    spark.createDataFrame([(f"N=\t{n}",)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
+    spark.createDataFrame([(f"N=\t{n}",)], "value string").coalesce(1).write.text(path)
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
     """Store rejected input rows with their reason, as Parquet."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -115,6 +113,25 @@ def publish(spark: SparkSession, staging: str, out_dir: str) -> None:
         raise IOError(f"could not publish {staging} as {out_dir}")
 
 
+def attempt_dir(parent: str, name: str) -> str:
+    """A fresh folder ``parent/name-<id>`` for one attempt at writing ``name``."""
+    return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def finished_attempt(spark: SparkSession, parent: str, name: str) -> str | None:
+    """A folder written by :func:`attempt_dir` for ``name`` whose write finished.
+
+    The writers mark a finished folder with ``_SUCCESS``; an attempt cut short
+    by a failure has none and is ignored (and left in place).
+    """
+    fs, _, jvm = _fs(spark, parent)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{parent.rstrip('/')}/{name}-*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    return sorted(str(st.getPath().getParent().toString()) for st in found)[0]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))

@@ -1,14 +1,17 @@
 """A table stored as numbered versions, updated once per streaming micro-batch.
 
 Version ``v<batch_id>`` is computed from the newest committed version below it
-and the batch's rows, and is committed by Spark's ``_SUCCESS`` marker. A batch
-that is replayed after a failure recomputes the same version from the same
-inputs, and a committed version is never rewritten, so each event's effect is
-applied exactly once together with the stream's own checkpoint.
+and the batch's rows, written to a fresh folder ``v<batch_id>-<attempt>``, and
+committed by Spark's ``_SUCCESS`` marker. A batch that is replayed after a
+failure recomputes the same version from the same inputs; a committed version
+is never rewritten, and an attempt cut short is ignored rather than removed,
+so each event's effect is applied exactly once together with the stream's own
+checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,20 +29,25 @@ class VersionedTable:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return root.getFileSystem(conf), root, jvm
 
-    def committed_versions(self) -> list[int]:
+    def _committed(self) -> dict[int, str]:
         fs, root, jvm = self._fs()
         if not fs.exists(root):
-            return []
-        out = []
+            return {}
+        found: dict[int, str] = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
+            number = name[1:].split("-", 1)[0]
+            if name.startswith("v") and number.isdigit():
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    out.append(int(name[1:]))
-        return sorted(out)
+                    found.setdefault(int(number), status.getPath().toString())
+        return found
+
+    def committed_versions(self) -> list[int]:
+        return sorted(self._committed())
 
     def version_path(self, version: int) -> str:
-        return f"{self.path}/v{version}"
+        """The committed folder of ``version``."""
+        return self._committed()[version]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest committed version (below ``before`` when given)."""
@@ -52,7 +60,7 @@ class VersionedTable:
         """Write ``df`` as ``version`` unless that version is already committed."""
         if version in self.committed_versions():
             return False
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        df.write.parquet(f"{self.path}/v{version}-{uuid.uuid4().hex}")
         return True
 
     def apply_batch(self, batch_id: int, update: Callable[[DataFrame], DataFrame]) -> bool:
