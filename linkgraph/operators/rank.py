@@ -225,20 +225,27 @@ def iterate_to_fixed_point(
     tolerance: float = 1e-9,
     max_iterations: int = 500,
     check_every: int = 5,
+    floor_factor: float = 0.0,
 ) -> DataFrame:
-    """Repeat rounds until no rank moves by more than ``tolerance`` relative.
-
-    The round is a contraction with factor ``damping``, so the remaining error
-    after a step of relative size ``t`` is at most ``t * d / (1 - d)``; the
-    default tolerance keeps the result within 1e-8 of the exact fixed point.
+    """Repeat rounds until no rank moves by more than ``tolerance`` per round.
+
+    A move is measured relative to ``max(rank, floor_factor / N)``: with the
+    default floor of 0 every rank must settle to ``tolerance`` relative; a
+    floor of 1 asks that for ranks above ``1 / N`` and settles smaller ranks to
+    ``tolerance / N`` absolute, which needs far fewer rounds. Moves shrink by
+    about ``damping`` per round, so what remains after the last one is about
+    ``tolerance * d / (1 - d)`` on the same scale. The check is one small
+    aggregate every ``check_every`` rounds; only its maximum reaches the driver.
     """
+    floor = floor_factor / graph.n if graph.n else 0.0
     ranks = _materialize_round(initial_ranks(graph))
     for k in range(1, max_iterations + 1):
         nxt = _materialize_round(rank_step(ranks, graph, damping))
         if k % check_every == 0 or k == max_iterations:
+            scale = F.greatest(F.col("rank"), F.lit(floor))
             delta = (
                 nxt.join(ranks.withColumnRenamed("rank", "old"), "page")
-                .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d"))
+                .agg(F.max(F.abs(F.col("rank") - F.col("old")) / scale).alias("d"))
                 .first()["d"]
             )
             ranks = nxt

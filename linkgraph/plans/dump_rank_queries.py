@@ -123,13 +123,17 @@ def rank_fixed_point(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_rank_fixed_point(spark: SparkSession, folder: str) -> DataFrame:
-    """Cheap fixed-point estimate: stop once no rank moves by more than 0.1% in a round.
+    """Cheap fixed-point estimate: stop once no rank moves by more than 1% of
+    ``max(rank, 1/N)`` in a round.
 
-    The remaining error is then at most 0.1% * d / (1 - d), under 1%, far inside
-    the 10% allowed for the important pages.
+    What remains is then about 1% * d / (1 - d), under 6% of each rank above
+    1/N and under 0.06/N for the rest: inside 10% for pages at or above 5/N,
+    and below 5.5/N for the others.
     """
     graph = R.prepare_from_edges(T.dump_edges(spark, folder))
-    return R.iterate_to_fixed_point(graph, R.DEFAULT_DAMPING, tolerance=1e-3, check_every=2)
+    return R.iterate_to_fixed_point(
+        graph, R.DEFAULT_DAMPING, tolerance=1e-2, check_every=2, floor_factor=1.0
+    )
 
 
 def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
