@@ -84,6 +84,30 @@ def report_churn(spark: SparkSession, folder: str, factor: float = O.DEFAULT_FAC
     return both.filter(F.col("in_round1") | F.col("in_round8"))
 
 
+def rank_convergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the ranks still move in each round 1 through 8.
+
+    ``max_change`` is the largest and ``total_change`` the summed absolute change
+    of a vertex's rank from the round before; they show how many rounds a
+    dump needs. Consecutive rounds share their partitioning, so each
+    comparison is a join without a shuffle.
+    """
+    _, snaps, _ = _run(spark, folder, range(0, 9))
+    frames = []
+    for k in range(1, 9):
+        moved = snaps[k].join(snaps[k - 1].withColumnRenamed("rank", "before"), "page")
+        change = F.abs(F.col("rank") - F.col("before"))
+        frames.append(
+            moved.agg(F.max(change).alias("max_change"), F.sum(change).alias("total_change")).select(
+                F.lit(k).cast("int").alias("iteration"), "max_change", "total_change"
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def _micro_order():
     return [F.desc("rank_micro"), F.asc("page")]
 

@@ -59,6 +59,13 @@ FROM r1 a JOIN r8 b USING (page)
 WHERE a.rank >= 5.0e0 / (SELECT n FROM nv) OR b.rank >= 5.0e0 / (SELECT n FROM nv)
 """
 
+RANK_CONVERGENCE_SQL = RANKED + "\n".join(
+    ("SELECT " if k == 1 else "UNION ALL SELECT ")
+    + f"CAST({k} AS INTEGER) AS iteration, max(abs(b.rank - a.rank)) AS max_change, "
+    + f"sum(abs(b.rank - a.rank)) AS total_change FROM r{k} b JOIN r{k - 1} a USING (page)"
+    for k in range(1, 9)
+) + "\n"
+
 _MICRO = "CAST(floor(rank * (SELECT n FROM nv) * 1e6 + 0.50007e0) AS BIGINT)"
 
 RANK_POSITIONS_SQL = RANKED + f"""

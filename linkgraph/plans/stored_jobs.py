@@ -195,3 +195,42 @@ def stored_graph_issues(lines: DataFrame) -> DataFrame:
     return kinds.join(F.broadcast(counts), "kind", "left").select(
         "kind", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")
     )
+
+
+STATE_ISSUE_KINDS = ["no_tab", "empty_page", "bad_rank", "no_links", "repeated_line", "conflicting_states"]
+
+
+def stored_state_issues(lines: DataFrame) -> DataFrame:
+    """Counts of each kind of malformed or conflicting rank state line: ``kind, lines``.
+
+    ``no_tab``, ``empty_page`` and ``bad_rank`` lines are not read; ``no_links``
+    lines are read as pages that receive rank and send none; ``repeated_line``
+    counts extra copies of a line; ``conflicting_states`` counts pages with two
+    or more different well-formed lines (the smallest one is used). All six
+    kinds are listed, zeros kept.
+    """
+    spark = lines.sparkSession
+    parts = ST._state_parts(lines)
+    good = F.col("has_tab") & (F.col("page") != "") & F.col("rank_text").rlike(ST.RANK_NUMBER)
+    per_line = (
+        ST.state_issues(lines)
+        .select(F.col("reason").alias("kind"))
+        .unionByName(parts.filter(good & F.col("links_text").isNull()).select(F.lit("no_links").alias("kind")))
+        .groupBy("kind")
+        .agg(F.count("*").alias("lines"))
+    )
+    repeated = lines.groupBy("line").agg(F.count("*").alias("c")).agg(
+        F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("lines")
+    ).select(F.lit("repeated_line").alias("kind"), "lines")
+    conflicting = (
+        parts.filter(good)
+        .groupBy("page")
+        .agg(F.count_distinct("line").alias("texts"))
+        .agg(F.count_if(F.col("texts") >= 2).alias("lines"))
+        .select(F.lit("conflicting_states").alias("kind"), "lines")
+    )
+    counts = per_line.unionByName(repeated).unionByName(conflicting)
+    kinds = spark.createDataFrame([(k,) for k in STATE_ISSUE_KINDS], "kind string")
+    return kinds.join(F.broadcast(counts), "kind", "left").select(
+        "kind", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")
+    )

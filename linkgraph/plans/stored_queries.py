@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import graph as G
 from ..operators import report as O
-from ..session import scratch_path
+from ..session import checkpoint_dir, scratch_path
 from ..sources import stored as ST
 from . import stored_jobs as J
 from . import tables as T
@@ -74,6 +74,7 @@ def attach_incoming(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages_above_threshold(spark: SparkSession, folder: str, factor: float = O.DEFAULT_FACTOR) -> DataFrame:
     """Every state page with rank >= factor / N, ties kept."""
+    checkpoint_dir(spark)
     st = _state(spark, folder).checkpoint(eager=True)
     n = st.count()
     return O.filter_by_rank(st, n, factor)
@@ -112,6 +113,11 @@ def stored_graph_issues(spark: SparkSession, folder: str) -> DataFrame:
     return J.stored_graph_issues(T.outlink_lines(spark, folder))
 
 
+def stored_state_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each kind of malformed or conflicting rank state line."""
+    return J.stored_state_issues(T.rank_lines(spark, folder))
+
+
 def _multiset(adj: DataFrame, name: str) -> DataFrame:
     return (
         adj.select("page", F.explode("outlinks").alias("t"))

@@ -117,6 +117,21 @@ counts AS (
 SELECT k.kind, CAST(c.lines AS BIGINT) AS lines FROM kinds k JOIN counts c USING (kind)
 """
 
+STORED_STATE_ISSUES_SQL = STATE_CTES + r"""
+, kinds(kind) AS (VALUES ('no_tab'), ('empty_page'), ('bad_rank'), ('no_links'), ('repeated_line'), ('conflicting_states'))
+, counts AS (
+    SELECT 'no_tab' AS kind, count(*) AS lines FROM parts WHERE NOT has_tab
+    UNION ALL SELECT 'empty_page', count(*) FROM parts WHERE has_tab AND page = ''
+    UNION ALL SELECT 'bad_rank', count(*) FROM parts WHERE has_tab AND page <> ''
+        AND NOT coalesce(regexp_full_match(rank_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'), false)
+    UNION ALL SELECT 'no_links', count(*) FROM good WHERE outlinks IS NULL
+    UNION ALL SELECT 'repeated_line', coalesce(sum(c - 1), 0) FROM (SELECT line, count(*) AS c FROM rank_lines GROUP BY line)
+    UNION ALL SELECT 'conflicting_states', count(*) FROM (
+        SELECT page FROM good GROUP BY page HAVING count(DISTINCT line) >= 2)
+)
+SELECT k.kind, CAST(coalesce(c.lines, 0) AS BIGINT) AS lines FROM kinds k LEFT JOIN counts c USING (kind)
+"""
+
 GRAPH_DIFF_SQL = EXTRACTION_CTES + r"""
 , dump AS (SELECT src AS page, list(dst) AS outlinks FROM edges GROUP BY src)
 , adj AS (
