@@ -21,13 +21,13 @@ _TEXT_TAG = r"(?s)<text([^>]*)>"
 _TEXT_BODY = r"(?s)<text[^>]*>(.*?)</text"
 
 
-def parse_pages(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Title and wikitext body of each record: ``title, body`` (plus ``keep`` columns).
+def page_fields(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Title and wikitext body of every record, ``title, body``; a missing title is empty.
 
     The title is the text of the first ``<title>`` element. The body is the content
     of the first element whose tag starts with ``<text``; a self-closing first text
     element, or none at all, gives an empty body even if a later revision has
-    text. Records without a title, or with an empty one, are dropped.
+    text.
     """
     rec = F.col("record")
     title = F.regexp_extract(rec, _TITLE, 1)
@@ -38,9 +38,16 @@ def parse_pages(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         .when(tag_attrs.endswith("/"), F.lit(""))
         .otherwise(F.regexp_extract(rec, _TEXT_BODY, 1))
     )
-    return records.select(*keep, title.alias("title"), body.alias("body")).filter(
-        F.col("title") != ""
-    )
+    return records.select(*keep, title.alias("title"), body.alias("body"))
+
+
+def parse_pages(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Title and wikitext body of each record: ``title, body`` (plus ``keep`` columns).
+
+    As :func:`page_fields`; records without a title, or with an empty one, are
+    dropped.
+    """
+    return page_fields(records, keep).filter(F.col("title") != "")
 
 
 def filter_articles(pages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import links as L
 from ..operators import graph as G
 from ..operators import wikitext as W
+from ..operators.rank import _materialize
 from ..session import checkpoint_dir
 from ..sources import dump as D
 from . import tables as T
@@ -167,32 +168,46 @@ def dump_file_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One-row profile of the extraction and of the graph's edge anomalies."""
-    records = T.dump_records(spark, folder)
-    record_counts = records.agg(F.count("*").alias("value")).select(
-        F.lit("records").alias("metric"), "value"
+    """One-row profile of the extraction and of the graph's edge anomalies.
+
+    The dump is read and its links extracted once: per record, whether it is a
+    page and an article, its token count and its accepted targets are stored,
+    and both the counts and the link pairs are computed from that table.
+    """
+    fields = W.page_fields(T.dump_records(spark, folder))
+    title = F.col("title")
+    is_page = title != ""
+    is_article = is_page & ~title.contains(":")
+    per_record = _materialize(
+        fields.select(
+            is_page.alias("is_page"),
+            is_article.alias("is_article"),
+            F.translate(title, " ", "_").alias("page"),
+            F.when(is_article, F.size(L.link_tokens_array(F.col("body")))).otherwise(0).alias("tokens"),
+            F.when(is_article, L.links_of_text(F.col("body")))
+            .otherwise(F.array().cast("array<string>"))
+            .alias("links"),
+        )
     )
-    prof = _record_profile(records).agg(
-        F.count("*").alias("pages"),
+    counts = per_record.agg(
+        F.count("*").alias("records"),
+        F.count_if("is_page").alias("pages"),
         F.count_if("is_article").alias("articles"),
-        F.sum("tokens").alias("tokens"),
-        F.sum("edges").alias("edges"),
+        F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
+        F.coalesce(F.sum(F.size("links")), F.lit(0)).alias("edges"),
+    )
+    pairs = (
+        per_record.filter("is_article")
+        .select(F.col("page").alias("src"), F.explode("links").alias("dst"))
+        .groupBy("src", "dst")
+        .agg(F.count("*").alias("m"))
     )
-    profile_rows = prof.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value"))
-                  for m in ("pages", "articles", "tokens", "edges")]
-            )
-        ).alias("kv")
-    ).select("kv.metric", "kv.value")
-    pairs = T.dump_edges(spark, folder).groupBy("src", "dst").agg(F.count("*").alias("m"))
     verts = pairs.select(F.col("src").alias("dst")).distinct()
     to_vertex = pairs.join(verts.withColumn("known", F.lit(True)), "dst", "left")
     pair_stats = to_vertex.agg(
         F.count_distinct("src").alias("vertices"),
         F.count_distinct("dst").alias("distinct_targets"),
-        (F.sum("m") - F.count("*")).alias("repeat_edges"),
+        F.coalesce(F.sum("m") - F.count("*"), F.lit(0)).alias("repeat_edges"),
         F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("m"))), F.lit(0)).alias(
             "self_links"
         ),
@@ -200,20 +215,21 @@ def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
             "edges_to_non_vertices"
         ),
     )
-    pair_rows = pair_stats.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value"))
-                  for m in ("vertices", "distinct_targets", "repeat_edges", "self_links",
-                            "edges_to_non_vertices")]
-            )
-        ).alias("kv")
-    ).select("kv.metric", "kv.value")
-    metrics = ["records", "pages", "articles", "tokens", "edges", "vertices",
-               "distinct_targets", "repeat_edges", "self_links", "edges_to_non_vertices"]
-    rows = record_counts.select("metric", F.col("value").cast("bigint")).unionByName(
-        profile_rows
-    ).unionByName(pair_rows)
+
+    def as_rows(df: DataFrame, names: list[str]) -> DataFrame:
+        return df.select(
+            F.explode(
+                F.array(
+                    *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value"))
+                      for m in names]
+                )
+            ).alias("kv")
+        ).select("kv.metric", "kv.value")
+
+    first = ["records", "pages", "articles", "tokens", "edges"]
+    second = ["vertices", "distinct_targets", "repeat_edges", "self_links", "edges_to_non_vertices"]
+    rows = as_rows(counts, first).unionByName(as_rows(pair_stats, second))
+    metrics = first + second
     wide = rows.groupBy().pivot("metric", metrics).agg(F.first("value"))
     return wide.select(*[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in metrics])
 
