@@ -223,9 +223,11 @@ def hourly_edit_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 def windowed_counts_with_watermark(stream: DataFrame, delay: str = "1 hour", window: str = "1 hour") -> DataFrame:
     """Hourly counts that close an hour once the watermark passes it.
 
-    The watermark trails the largest save time seen by ``delay``; events older
-    than the watermark are dropped, and each window is emitted once, final, in
-    append mode. Repeated deliveries are dropped within the watermark.
+    The watermark trails the largest save time seen by ``delay``. A micro-batch
+    drops events older than the watermark reached at the end of the batch
+    before it, and emits each window once, final, in append mode, when the
+    watermark passes the window's end. Repeated deliveries are dropped within
+    the watermark. State stays bounded: a closed window's state is removed.
     """
     return (
         stream.withWatermark("rev_ts", delay)
