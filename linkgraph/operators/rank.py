@@ -182,6 +182,13 @@ def incoming_rank(contributions: DataFrame) -> DataFrame:
     )
 
 
+def attach_incoming(adjacency: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Every vertex with its link list and incoming share, 0.0 when nothing links to it."""
+    return adjacency.join(incoming, "page", "left").select(
+        "page", "outlinks", F.coalesce("incoming", F.lit(0.0)).alias("incoming")
+    )
+
+
 def rank_step(ranks: DataFrame, graph: PreparedGraph, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """One synchronous round from ``page, rank`` to ``page, rank``."""
     incoming = incoming_rank(rank_contributions(ranks, graph.weights))

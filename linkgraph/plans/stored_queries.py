@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph as G
+from ..operators import rank as R
 from ..operators import report as O
 from ..session import checkpoint_dir, scratch_path
 from ..sources import stored as ST
@@ -65,11 +66,7 @@ def incoming_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_incoming(spark: SparkSession, folder: str) -> DataFrame:
     """Every state page with its link list and incoming share (0.0 when none)."""
-    st = _state(spark, folder)
-    inc = incoming_rank(spark, folder)
-    return st.join(inc, "page", "left").select(
-        "page", "outlinks", F.coalesce("incoming", F.lit(0.0)).alias("incoming")
-    )
+    return R.attach_incoming(_state(spark, folder), incoming_rank(spark, folder))
 
 
 def pages_above_threshold(spark: SparkSession, folder: str, factor: float = O.DEFAULT_FACTOR) -> DataFrame:
@@ -103,9 +100,7 @@ def rank_stored_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks after rounds 1 and 8 of the stored graph, ranked from scratch."""
     out = scratch_path(spark, "stored-rank")
     snaps = J.rank_stored_graph(spark, T.outlink_lines(spark, folder), out)
-    from ..operators.rank import snapshots_table
-
-    return snapshots_table(snaps)
+    return R.snapshots_table(snaps)
 
 
 def stored_graph_issues(spark: SparkSession, folder: str) -> DataFrame:
