@@ -13,7 +13,8 @@ from ..functions import links as L
 from ..operators import graph as G
 from ..operators import wikitext as W
 from ..operators.rank import _materialize
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, scratch_path
+from ..sinks import text as S
 from ..sources import dump as D
 from . import tables as T
 
@@ -253,7 +254,12 @@ def merged_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dump_record_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """Per dump file: records and the malformed cases the parser tolerates or drops."""
+    """Per dump file: records and the malformed cases the parser tolerates or drops.
+
+    The records the page parser drops are stored with their file and reason in
+    a quarantine folder under the checkpoint folder.
+    """
+    S.write_quarantine(dropped_records(spark, folder), scratch_path(spark, "record-quarantine"))
     chunks = T.dump_chunks(spark, folder)
     pieces = D.pieces_from_chunks(chunks)
     end = D.DEFAULT_END_TAG

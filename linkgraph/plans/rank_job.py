@@ -30,6 +30,7 @@ from ..operators import report as O
 from ..operators import wikitext as W
 from ..sinks import text as S
 from ..sources import dump as D
+from ..sources import stored as ST
 
 
 @dataclass(frozen=True)
@@ -101,6 +102,18 @@ def run(spark: SparkSession, dump_paths, out_dir: str | None, params: RankParams
     return result
 
 
+def build_outlink_graph(
+    spark: SparkSession, dump_paths, out_path: str, params: RankParams = RankParams()
+) -> DataFrame:
+    """Dump files to the stored outlink graph: read in parallel splits, write
+    ``page TAB targets`` (targets sorted, lines ordered by page) to ``out_path``,
+    and return the graph as read back from it."""
+    records = D.read_tagged_records(spark, dump_paths, params.start_tag, params.end_tag)
+    edges = W.edges_from_records(records, params.max_token_length)
+    S.write_adjacency(R.adjacency_from_pairs(R.link_pairs(edges)), out_path)
+    return ST.read_adjacency(spark, out_path)
+
+
 def _parse_args(argv=None):
     p = argparse.ArgumentParser(description="Rank the pages of XML dump files by their links.")
     p.add_argument("dumps", nargs="+", help="dump files, folders or globs")

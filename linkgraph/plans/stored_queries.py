@@ -14,19 +14,32 @@ from ..operators import graph as G
 from ..operators import rank as R
 from ..operators import report as O
 from ..session import checkpoint_dir, scratch_path
+from ..sinks import text as S
 from ..sources import stored as ST
 from . import stored_jobs as J
 from . import tables as T
 
 
 def read_adjacency(spark: SparkSession, folder: str) -> DataFrame:
-    """Each well-formed graph line split into its page and its targets."""
-    return ST.adjacency_from_lines(T.outlink_lines(spark, folder))
+    """Each well-formed graph line split into its page and its targets.
+
+    Lines without a tab or with an empty page are stored, with their text and
+    reason, in a quarantine folder under the checkpoint folder.
+    """
+    lines = T.outlink_lines(spark, folder)
+    S.write_quarantine(ST.adjacency_issues(lines), scratch_path(spark, "adjacency-quarantine"))
+    return ST.adjacency_from_lines(lines)
 
 
 def read_rank_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Each well-formed state line as page, rank and optional targets."""
-    return ST.state_from_lines(T.rank_lines(spark, folder))
+    """Each well-formed state line as page, rank and optional targets.
+
+    Malformed lines are stored, with their text and reason, in a quarantine
+    folder under the checkpoint folder.
+    """
+    lines = T.rank_lines(spark, folder)
+    S.write_quarantine(ST.state_issues(lines), scratch_path(spark, "state-quarantine"))
+    return ST.state_from_lines(lines)
 
 
 def count_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +117,17 @@ def rank_stored_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_graph_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of each kind of malformed or conflicting graph line."""
-    return J.stored_graph_issues(T.outlink_lines(spark, folder))
+    """Counts of each kind of malformed or conflicting graph line.
+
+    The malformed lines themselves are stored with their kind in a quarantine
+    folder under the checkpoint folder.
+    """
+    lines = T.outlink_lines(spark, folder)
+    S.write_quarantine(
+        ST.adjacency_issues(lines).withColumnRenamed("reason", "kind"),
+        scratch_path(spark, "graph-line-quarantine"),
+    )
+    return J.stored_graph_issues(lines)
 
 
 def stored_state_issues(spark: SparkSession, folder: str) -> DataFrame:
