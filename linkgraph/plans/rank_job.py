@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ..operators import rank as R
 from ..operators import report as O
 from ..operators import wikitext as W
+from ..session import apply_recommended_conf
 from ..sinks import text as S
 from ..sources import dump as D
 from ..sources import stored as ST
@@ -145,6 +146,7 @@ def params_from_args(args) -> RankParams:
 def main(argv=None) -> RankResult:
     args = _parse_args(argv)
     spark = SparkSession.builder.appName("linkgraph-rank").getOrCreate()
+    apply_recommended_conf(spark)
     return run(spark, args.dumps, args.out, params_from_args(args))
 
 
