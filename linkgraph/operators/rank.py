@@ -29,7 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, materialize
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_ITERATIONS = 8
@@ -39,8 +39,7 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 def _materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and read it back (lineage cut)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 @contextmanager

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import links as L
 from ..operators import graph as G
 from ..operators import wikitext as W
-from ..operators.rank import _materialize
-from ..session import checkpoint_dir, scratch_path
+from ..session import checkpoint_dir, materialize, scratch_path
 from ..sinks import text as S
 from ..sources import dump as D
 from . import tables as T
@@ -179,7 +178,7 @@ def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     title = F.col("title")
     is_page = title != ""
     is_article = is_page & ~title.contains(":")
-    per_record = _materialize(
+    per_record = materialize(
         fields.select(
             is_page.alias("is_page"),
             is_article.alias("is_article"),

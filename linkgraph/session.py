@@ -49,6 +49,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and read it back, cutting its lineage.
+
+    The folder is the shared one the session names, so the result survives the
+    loss of any executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint folder for intermediate tables."""
     base = checkpoint_dir(spark)
