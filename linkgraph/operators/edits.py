@@ -24,7 +24,10 @@ EVENT_COLUMNS = [
 
 CURRENT_COLUMNS = ["page_id", "ns", "title", "rev_id", "rev_ts", "text"]
 
-DEFAULT_BUCKET = "1 hour"
+# Width of the time slices that split one page's ordered events into window
+# partitions. A page with a large share of all events is spread over many
+# slices; the carry between slices is one row per (page, slice).
+DEFAULT_BUCKET = "10 minutes"
 
 _WS = L.ASCII_WHITESPACE_CLASS
 
