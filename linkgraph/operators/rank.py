@@ -49,6 +49,8 @@ def _static_planning(spark: SparkSession):
     A checkpoint records the hash partitioning of the plan that computed it
     only when that plan was made statically; an adaptive plan leaves it
     unknown, and every later join on the key would shuffle the table again.
+    The setting belongs to the session, so other queries planned on the same
+    session during the block are planned statically too.
     """
     old = spark.conf.get(_ADAPTIVE)
     spark.conf.set(_ADAPTIVE, "false")
