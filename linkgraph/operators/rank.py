@@ -110,9 +110,10 @@ def adjacency_from_pairs(pairs: DataFrame) -> DataFrame:
 def _weights(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     """``src, dst, w`` for vertex targets, stored partitioned on ``src``.
 
-    The semi-join on the target runs adaptively first (a popular target is a
-    hot key there, which adaptive skew handling splits); only then is the
-    result stored by source.
+    The semi-join on the target runs adaptively first, against a copy of the
+    degrees whose partitioning is unknown, so both sides are shuffled and a
+    popular target (a hot key there) is split by adaptive skew handling; only
+    then is the result stored by source.
     """
     weights = (
         pairs.join(degrees.select(F.col("page").alias("dst")), "dst", "left_semi")
@@ -129,12 +130,13 @@ def prepare_from_edges(edges: DataFrame) -> PreparedGraph:
     multiplicities.
     """
     pairs = _materialize(link_pairs(edges))
-    degrees = _materialize_keyed(
-        pairs.groupBy(F.col("src").alias("page")).agg(F.sum("m").cast("bigint").alias("deg")), "page"
+    plain = _materialize(
+        pairs.groupBy(F.col("src").alias("page")).agg(F.sum("m").cast("bigint").alias("deg"))
     )
+    degrees = _materialize_keyed(plain, "page")
     n = degrees.count()
     return PreparedGraph(
-        vertices=degrees.select("page"), weights=_weights(pairs, degrees), n=n,
+        vertices=degrees.select("page"), weights=_weights(pairs, plain), n=n,
         degrees=degrees, pairs=pairs,
     )
 
@@ -148,16 +150,14 @@ def prepare_from_state(state: DataFrame) -> PreparedGraph:
         F.col("page").alias("src"), F.explode("outlinks").alias("dst")
     )
     pairs = _materialize(link_pairs(links))
-    degrees = _materialize_keyed(
-        state.select(
-            "page", F.coalesce(F.size("outlinks"), F.lit(0)).cast("bigint").alias("deg")
-        ),
-        "page",
+    plain = _materialize(
+        state.select("page", F.coalesce(F.size("outlinks"), F.lit(0)).cast("bigint").alias("deg"))
     )
+    degrees = _materialize_keyed(plain, "page")
     n = degrees.count()
     return PreparedGraph(
         vertices=degrees.select("page"),
-        weights=_weights(pairs, degrees),
+        weights=_weights(pairs, plain),
         n=n, degrees=degrees, pairs=pairs,
     )
 
