@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import edits as E
 from ..operators import rank as R
-from .versioned import VersionedTable
+from .versioned import BatchLog, VersionedTable
 
 
 def edit_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -160,29 +160,30 @@ def published_ranks(spark: SparkSession, ranks_path: str) -> DataFrame:
 
 # -- hourly activity ------------------------------------------------------------------
 
-def _empty_seen(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [], "edit_id bigint, window_start timestamp, ns int, page_id bigint, contributor string"
-    )
-
-
 def _empty_counts(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [], "window_start timestamp, ns int, events bigint, pages bigint, contributors bigint"
     )
 
 
+SEEN_SCHEMA = "edit_id bigint, window_start timestamp, ns int, page_id bigint, contributor string"
+
+
 def start_hourly_edit_counts(
     stream: DataFrame, seen_path: str, counts_path: str, checkpoint: str,
     trigger: dict | None = None, window: str = "1 hour",
 ) -> StreamingQuery:
     """Exact hourly counts per namespace, revised whenever late events arrive.
 
-    The stored set of seen events (one row per ``edit_id``) absorbs repeated
-    deliveries across batches; only the hours a batch touches are recounted.
+    An append-only log of seen events (one small row per ``edit_id``, written
+    sorted by hour) absorbs repeated deliveries across batches: a batch reads
+    back only the hours it touches (the hour filter is a literal list, so
+    Parquet statistics skip the other row groups), appends its new events,
+    and recounts those hours. The counts table (one row per hour and
+    namespace) gets a new version per batch.
     """
     spark = stream.sparkSession
-    seen = VersionedTable(spark, seen_path, _empty_seen)
+    seen = BatchLog(spark, seen_path, SEEN_SCHEMA)
     counts = VersionedTable(spark, counts_path, _empty_counts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -191,14 +192,17 @@ def start_hourly_edit_counts(
             F.window("rev_ts", window).start.alias("window_start"),
             "ns", "page_id", "contributor",
         ).dropDuplicates(["edit_id"])
-        seen.apply_batch(
-            batch_id,
-            lambda stored: stored.unionByName(rows.join(stored.select("edit_id"), "edit_id", "left_anti")),
-        )
-        all_seen = seen.read(before=batch_id + 1)
+        # The hours a batch spans are few (bounded by the stream's time range).
+        hours = [r[0] for r in rows.select("window_start").distinct().collect()]
+        in_hours = F.col("window_start").isin(*hours) if hours else F.lit(False)
+        earlier = seen.read(before=batch_id).filter(in_hours)
+        new_rows = rows.join(earlier.select("edit_id"), "edit_id", "left_anti")
+        seen.append(batch_id, new_rows.sortWithinPartitions("window_start"))
         touched = rows.select("window_start", "ns").distinct()
         recount = (
-            all_seen.join(touched, ["window_start", "ns"], "left_semi")
+            seen.read(before=batch_id + 1)
+            .filter(in_hours)
+            .join(touched, ["window_start", "ns"], "left_semi")
             .groupBy("window_start", "ns")
             .agg(
                 F.count("*").alias("events"),

@@ -68,3 +68,48 @@ class VersionedTable:
         if batch_id in self.committed_versions():
             return False
         return self.commit(batch_id, update(self.read(before=batch_id)))
+
+
+class BatchLog:
+    """An append-only table: each micro-batch adds only its own rows.
+
+    Batch ``b`` writes its rows to a fresh folder ``b<b>-<attempt>``, committed
+    by Spark's ``_SUCCESS`` marker; a replayed batch whose rows are committed
+    adds nothing, and an attempt cut short is ignored. Reads take the union of
+    the committed folders, so a batch costs the rows it adds, not the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _committed(self) -> dict[int, str]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return {}
+        found: dict[int, str] = {}
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            number = name[1:].split("-", 1)[0]
+            if name.startswith("b") and number.isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    found.setdefault(int(number), status.getPath().toString())
+        return found
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All committed rows (of batches below ``before`` when given)."""
+        paths = [p for b, p in sorted(self._committed().items()) if before is None or b < before]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def append(self, batch_id: int, df: DataFrame) -> bool:
+        """Add ``df`` as batch ``batch_id`` unless that batch is already committed."""
+        if batch_id in self._committed():
+            return False
+        df.write.parquet(f"{self.path}/b{batch_id}-{uuid.uuid4().hex}")
+        return True

@@ -76,3 +76,28 @@ def test_watermark_closes_hours_and_drops_late_events(spark, tmp_out):
     got = {(r.window_start, r.events) for r in spark.read.schema(counts.schema).parquet(out).collect()}
     t0 = dt.datetime(2026, 6, 1)
     assert got == {(t0, 2), (t0 + dt.timedelta(hours=3), 2)}
+
+
+def test_hourly_counts_in_micro_batches_equal_batch(spark, tmp_out):
+    from pyspark.sql import functions as F
+
+    from .test_edits import EVENTS
+
+    src = os.path.join(tmp_out, "events")
+    for i, (lo, hi) in enumerate([(0, 4), (4, 9), (9, 14)]):
+        spark.createDataFrame(EVENTS[lo:hi], SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part={i}"))
+    seen, counts, ckpt = (os.path.join(tmp_out, x) for x in ("seen", "counts", "ckpt"))
+    SE.start_hourly_edit_counts(SE.edit_stream(spark, src, max_files_per_trigger=1), seen, counts, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in SE.hourly_edit_counts(spark, counts).collect())
+    events = spark.createDataFrame(EVENTS, SCHEMA).dropDuplicates(["edit_id"])
+    want = sorted(
+        tuple(r)
+        for r in events.groupBy(F.window("rev_ts", "1 hour").start.alias("window_start"), "ns")
+        .agg(F.count("*").alias("events"), F.count_distinct("page_id").alias("pages"),
+             F.count_distinct("contributor").alias("contributors"))
+        .collect()
+    )
+    assert got == want
+    # a restart with no new input changes nothing
+    SE.start_hourly_edit_counts(SE.edit_stream(spark, src), seen, counts, ckpt).awaitTermination()
+    assert sorted(tuple(r) for r in SE.hourly_edit_counts(spark, counts).collect()) == want
