@@ -142,3 +142,22 @@ def test_count_of_stored_graph_dedupes_pages(spark):
     assert graph == {"A": ["B"], "B": []}
     kinds = {r.kind: r.lines for r in J.stored_graph_issues(lines).collect()}
     assert kinds == {"no_tab": 1, "empty_page": 0, "empty_list": 1, "repeated_line": 1, "conflicting_lists": 1}
+
+
+def test_jobs_write_state_and_quarantine(spark, tmp_out):
+    from linkgraph.plans import stored_jobs as J
+
+    # made-up stored graph with one damaged line
+    lines = spark.createDataFrame([("A\tB B C",), ("B\tA",), ("broken line",)], "line string")
+    state, n = J.init_state(spark, lines, f"{tmp_out}/run0", f"{tmp_out}/bad0")
+    assert n == 2
+    assert sorted(r.value for r in spark.read.text(f"{tmp_out}/run0").collect()) == ["A\t0.5\tB B C", "B\t0.5\tA"]
+    bad = spark.read.parquet(f"{tmp_out}/bad0").collect()
+    assert [(r.line, r.reason) for r in bad] == [("broken line", "no_tab")]
+    state_lines = spark.read.text(f"{tmp_out}/run0").withColumnRenamed("value", "line")
+    nxt = J.round_job(spark, state_lines, f"{tmp_out}/run1", f"{tmp_out}/bad1")
+    got = {r.page: r.rank for r in nxt.collect()}
+    # A gets all of B's rank, B two thirds of A's; C is no vertex, so its share is lost
+    assert got["A"] == pytest.approx(0.85 * 0.5 + 0.075)
+    assert got["B"] == pytest.approx(0.85 * 0.5 * 2 / 3 + 0.075)
+    assert sorted(r.value.split("\t")[0] for r in spark.read.text(f"{tmp_out}/run1").collect()) == ["A", "B"]
