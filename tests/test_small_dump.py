@@ -137,3 +137,22 @@ def test_other_tags(spark, tmp_out):
     assert records.count() == 7
     by_chunks = D.records_from_chunks(chunks_df(spark, chunk_rows(text, [50, 51, 52])), "<doc>", "</doc>")
     assert sorted(r.record for r in by_chunks.collect()) == sorted(r.record for r in records.collect())
+
+
+def test_command_line_parameters(spark, tmp_out):
+    path = write_file(tmp_out, "dump-00000.xml", SMALL_DUMP)
+    out = os.path.join(tmp_out, "custom")
+    result = rank_job.main([
+        path, "--out", out, "--damping", "0.5", "--iterations", "3", "--snapshots", "1,3",
+        "--factor", "1.0", "--keep-ties",
+    ])
+    assert result.n == 4
+    assert sorted(os.listdir(out)) == ["iter1", "iter3", "n", "outlink"]
+    # the report of round 3 holds the pages at or above 1/N of a run with the same parameters
+    graph = R.prepare_from_edges(W.edges_from_records(D.read_tagged_records(spark, path)))
+    want = R.iterate(graph, 3, damping=0.5, snapshots=[3])[3]
+    kept = sorted(r.page for r in want.collect() if r.rank >= 1.0 / 4)
+    lines = [r.value for r in spark.read.text(os.path.join(out, "iter3")).collect()]
+    assert sorted(line.split("\t")[0] for line in lines) == kept
+    ranks = [float(line.split("\t")[1]) for line in lines]
+    assert ranks == sorted(ranks, reverse=True)
