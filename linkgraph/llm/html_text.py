@@ -86,11 +86,19 @@ def blocks(page: str) -> list[Block]:
 
     def close(depth: int) -> None:
         nonlocal current, links
-        if any(tag not in INLINE for tag, _, _ in stack[depth:]):
-            current = None
-        links -= sum(tag == "a" for tag, _, _ in stack[depth:])
+        for tag, _, _ in stack[depth:]:
+            if tag == "a":
+                links -= 1
+            elif tag not in INLINE:
+                current = None
         del stack[depth:]
 
+    def innermost_block() -> int:
+        depth = len(stack) - 1
+        while depth >= 0 and stack[depth][0] in INLINE:
+            depth -= 1
+        return depth
+
     while m := _TAG.search(page, at):
         say(page[at : m.start()])
         at = m.end()
@@ -98,8 +106,10 @@ def blocks(page: str) -> list[Block]:
         if not tag:
             continue
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None and not (tag in INLINE and any(t not in INLINE for t, _, _ in stack[depth + 1 :])):
+            depth = len(stack) - 1
+            while depth >= 0 and stack[depth][0] != tag:
+                depth -= 1
+            if depth >= 0 and (tag not in INLINE or depth > innermost_block()):
                 close(depth)
             continue
         if tag in _RAW_END:
@@ -112,8 +122,7 @@ def blocks(page: str) -> list[Block]:
             continue
         if tag not in INLINE:
             current = None
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == "p"), None)
-            if depth is not None and all(t in INLINE for t, _, _ in stack[depth + 1 :]):
+            if (depth := innermost_block()) >= 0 and stack[depth][0] == "p":
                 close(depth)
             if tag in ENDS:
                 same, limit = ENDS[tag]
@@ -147,7 +156,7 @@ def path_scores(found: list[Block]) -> np.ndarray:
         if b.linked < len(b.text) / 2:
             path[2] += sum(map(b.text.count, _PUNCTUATION))
     fused = np.array([chars * (1 + marks) / n**2 for n, chars, marks in (totals[b.path] for b in found)])
-    padded = np.pad(fused, 1, mode="edge")
+    padded = np.concatenate([fused[:1], fused, fused[-1:]])
     return padded[:-2] / 4 + padded[1:-1] / 2 + padded[2:] / 4
 
 
