@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgraph.llm import decontaminate, html_text, simhash
+from linkgraph.llm import decontaminate, html_text, quality, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the documents labelled good and not toxic."""
+    return _table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return quality.measures(_table(spark, folder, "documents"), trusted_documents(spark, folder))
