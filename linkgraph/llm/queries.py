@@ -7,8 +7,9 @@ Each function takes the session and the folder that holds ``documents``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkgraph.llm import decontaminate, html_text, quality, simhash
+from linkgraph.llm import decontaminate, html_text, line_dedup, mixing, quality, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +39,15 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality.measures(_table(spark, folder, "documents"), trusted_documents(spark, folder))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix of all sources takes."""
+    return mixing.repetitions(_table(spark, folder, "documents")).select(
+        F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document, or its own text, already has."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))

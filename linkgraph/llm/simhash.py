@@ -25,13 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.llm.components import connected_components
+from linkgraph.llm.text import broadcast_if_small
 from linkgraph.session import materialize
 
 GROUP_CODES = 8192
 #: Longest prefix that dense groups are split by; at most 2**20 codes share it.
 LONGEST_PREFIX = 44
-#: Rows of a helper table that may be broadcast.
-BROADCAST_ROWS = 50_000
 FANOUT = 16
 HASH_SEED = 42
 
@@ -112,10 +111,10 @@ def linked_codes(codes: DataFrame, max_distance: int, group_codes: int = GROUP_C
         "code", prefix(F.col("code"), top).alias("own"), F.explode(F.lit(_flips(top, max_distance)).cast("array<long>")).alias("flip")
     ).select("code", "own", "flip", F.col("own").bitwiseXOR(F.col("flip")).alias("prefix"))
     visits = visits.where("prefix >= own")
-    if n_dense := dense.count():
+    if not dense.isEmpty():
         most = LONGEST_PREFIX - top
         dense = dense.withColumn("deeper", F.least("deeper", F.lit(most)))
-        visits = visits.join(F.broadcast(dense) if n_dense <= BROADCAST_ROWS else dense, "prefix", "left")
+        visits = visits.join(broadcast_if_small(dense), "prefix", "left")
         rest = F.shiftrightunsigned(F.shiftleft("code", top), 1)
         below = F.expr("shiftrightunsigned(rest, 63 - deeper)")
         split = (

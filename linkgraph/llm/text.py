@@ -31,3 +31,8 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 50_000) -> DataFrame:
+    """Mark a stored table for broadcasting if it has few enough rows; else leave the join to Spark."""
+    return F.broadcast(df) if df.count() <= most_rows else df
