@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import decontaminate, html_text, line_dedup, mixing, quality, simhash
+from linkgraph.llm import decontaminate, html_text, line_dedup, mixing, quality, simhash, url_rules, warc
+from linkgraph.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +52,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier document, or its own text, already has."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives under the checkpoint folder, and list the records read back."""
+    archives = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).drop("payload", "url")
+
+
+#: Host, start of path and verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the address of every page; pages whose id is labelled bad or toxic teach the mined rules."""
+    pages, labels = _table(spark, folder, "pages"), _table(spark, folder, "labels")
+    bad = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    labelled = pages.select("page_id", "url").join(bad, F.col("page_id") == F.col("doc_id"))
+    return url_rules.judge_urls(pages, labelled, URL_RULES)
