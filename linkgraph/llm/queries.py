@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import decontaminate, html_text, line_dedup, mixing, quality, simhash, url_rules, warc
+from linkgraph.llm import decontaminate, html_text, line_dedup, mixing, passages, quality, simhash, url_rules, warc
 from linkgraph.session import scratch_path
 
 
@@ -77,3 +77,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     bad = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     labelled = pages.select("page_id", "url").join(bad, F.col("page_id") == F.col("doc_id"))
     return url_rules.judge_urls(pages, labelled, URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Long passages of every document that an earlier document has too."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
