@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph.llm.text import without_ids
+
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: SimHash radius in bits; at the least similarity the texts' words differ far less.
@@ -165,6 +167,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that contain no benchmark item, with all their columns."""
+    return without_ids(docs, contaminated(docs, benchmark))
+
+
 def _finder(shared):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(shared.value)

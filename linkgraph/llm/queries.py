@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import decontaminate, html_text, line_dedup, mixing, passages, quality, simhash, url_rules, warc
+from linkgraph.llm import decontaminate, hidden_markov, html_text, line_dedup, mixing, passages, quality, simhash, url_rules, warc
 from linkgraph.session import scratch_path
 
 
@@ -82,3 +82,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Long passages of every document that an earlier document has too."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a hidden Markov model and by plain word shares."""
+    return hidden_markov.score_documents(_table(spark, folder, "documents"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.llm.components import connected_components
-from linkgraph.llm.text import broadcast_if_small
+from linkgraph.llm.text import broadcast_if_small, without_ids
 from linkgraph.session import materialize
 
 GROUP_CODES = 8192
@@ -87,6 +87,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     )
 
 
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """Of each near-duplicate group, the document with the smallest id, with all its columns.
+
+    Rows that repeat an id are reduced to one; rows without an id stay.
+    """
+    groups = materialize(near_duplicates(docs, shingle_words, max_distance).select("doc_id", "component_id"))
+    kept = without_ids(docs, groups.where("doc_id > component_id"))
+    again = materialize(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if again.isEmpty():
+        return kept
+    repeated = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without_ids(kept, again).unionByName(repeated)
+
+
 def _flips(bits: int, most: int) -> list[int]:
     """All numbers of ``bits`` bits with at most ``most`` bits set."""
     return [sum(1 << i for i in at) for k in range(most + 1) for at in combinations(range(bits), k)]

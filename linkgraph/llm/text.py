@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph.session import materialize
+
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -36,3 +38,9 @@ def free_name(df: DataFrame, name: str) -> str:
 def broadcast_if_small(df: DataFrame, most_rows: int = 50_000) -> DataFrame:
     """Mark a stored table for broadcasting if it has few enough rows; else leave the join to Spark."""
     return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``ids``; those with a null id stay."""
+    gone = materialize(ids.select("doc_id").distinct())
+    return docs.join(broadcast_if_small(gone, 500_000), "doc_id", "left_anti")
