@@ -127,7 +127,8 @@ def find_items(text: bytes | None, index: ItemIndex) -> list[tuple[int | None, i
     hashes = _word_hashes(words)
     best: dict[int, tuple[float, int]] = {}
     for size, known in index.shingles.items():
-        hits = np.flatnonzero(np.isin(_shingle_hashes(hashes, size), known))
+        runs = _shingle_hashes(hashes, size)
+        hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, runs), len(known) - 1)] == runs)
         if not len(hits):
             continue
         for length in (n for n in index.lengths if min(n, SHINGLE_WORDS) == size):
