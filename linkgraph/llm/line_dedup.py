@@ -7,7 +7,8 @@ the hashes of its deletion variants and an equality join brings the pairs togeth
 
 Most lines have no near twin. A first round therefore deletes from each line's few
 longest words only: one changed word leaves all but one of them in place. Lines
-that share no such variant are done; the others get all their variants.
+that share no such variant are done. A changed word also leaves the line's first or
+last half as it was; lines that share no half are done too. The others get all their variants.
 """
 
 from __future__ import annotations
@@ -59,6 +60,13 @@ def _without(words: Column, i: Column) -> Column:
     return F.when(i < 0, words).otherwise(F.concat(F.slice(words, F.lit(1), i), F.slice(words, i + 2, F.size(words))))
 
 
+def _halves(w: Column) -> Column:
+    """Hashes of the first and the last half of a line, also of the halves it would have with one word less."""
+    n = F.size(w)
+    half = lambda k: [F.xxhash64(F.lit(0), F.slice(w, F.lit(1), k)), F.xxhash64(F.lit(1), F.slice(w, n - k + 1, k))]
+    return F.array_distinct(F.array(*half(F.floor(n / 2).cast("int")), *half(F.floor((n - 1) / 2).cast("int"))))
+
+
 def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """``h1``, ``h2`` of the lines that differ in one word from an earlier line."""
     rough = firsts.where("longest is not null").select("h1", "h2", "first", F.explode(_left_out(F.col("longest"))).alias("variant"))
@@ -67,11 +75,16 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     near = _lines(docs).select("at", "line").join(broadcast_if_small(look, BROADCAST_LINES), "at")
     near = materialize(near.select("h1", "h2", "at", F.split("line", " ").alias("words")).withColumn("w", F.transform("words", lambda x: F.xxhash64(x))))
 
+    halves = near.select("h1", "h2", F.explode_outer(_halves(F.col("w"))).alias("half"))
+    common = halves.groupBy("half").count().where("count > 1").select("half")
+    close = halves.join(common, "half").select("h1", "h2").distinct()
+    near = near.join(close, ["h1", "h2"], "left_semi")
+    near = materialize(near.withColumn("rests", F.transform("w", lambda x, i: F.xxhash64(_without(F.col("w"), i)))))
+
     # Lines with the same rest and gap differ in that one word; a line equal to another's rest lacks one word.
-    rest = lambda i: F.xxhash64(_without(F.col("w"), i))
     entry = lambda key, i, whole: F.struct(key.alias("key"), i.cast("int").alias("gap"), F.lit(whole).alias("whole"))
-    replaced = F.transform("w", lambda x, i: entry(F.xxhash64(rest(i), i), i, True))
-    missing = F.transform("w", lambda x, i: entry(rest(i), i, False))
+    replaced = F.transform("rests", lambda x, i: entry(F.xxhash64(x, i), i, True))
+    missing = F.transform("rests", lambda x, i: entry(x, i, False))
     itself = F.array(entry(F.xxhash64("w"), F.lit(-1), True))
     entries = near.select("h1", "h2", "at", F.inline_outer(F.concat(replaced, missing, itself)))
     line = F.struct("at", "h1", "h2", "gap")
