@@ -32,19 +32,20 @@ DEFAULT_BUCKET = "10 minutes"
 _WS = L.ASCII_WHITESPACE_CLASS
 
 
-def dedupe(events: DataFrame) -> DataFrame:
+def dedupe(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``edit_id``: the copy received first, then the smallest ``rev_id``.
 
     A single aggregation on ``edit_id`` with a struct minimum; repeated deliveries
     of one event are few, so groups are tiny and the choice is deterministic.
+    With ``columns``, only these are read and returned, so jobs that need no page
+    text never move it; the column list must hold ``edit_id``, ``received_ts`` and ``rev_id``.
     """
-    rest = [c for c in EVENT_COLUMNS if c not in ("edit_id", "received_ts", "rev_id")]
+    wanted = columns or EVENT_COLUMNS
+    rest = [c for c in wanted if c not in ("edit_id", "received_ts", "rev_id")]
     best = events.groupBy("edit_id").agg(
         F.min(F.struct("received_ts", "rev_id", *rest)).alias("e")
     )
-    return best.select("edit_id", *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS if c != "edit_id"]).select(
-        *EVENT_COLUMNS
-    )
+    return best.select("edit_id", *[F.col(f"e.{c}").alias(c) for c in wanted if c != "edit_id"]).select(*wanted)
 
 
 def revision_order(prefix: str = "") -> list[Column]:
@@ -168,6 +169,9 @@ def late_events(events: DataFrame, min_delay_seconds: int = 3600, bucket: str =
         F.desc("rev_ts"), F.desc("rev_id"), F.desc("edit_id")
     ).rowsBetween(Window.unboundedPreceding, -1)
     ev = ev.withColumn("min_later_in", F.min("received_ts").over(later_in_bucket))
+    # events with an equal pair are not later than each other: all take what their first one has
+    peers = Window.partitionBy("page_id", "bucket", "rev_ts", "rev_id").orderBy(F.desc("edit_id"))
+    ev = ev.withColumn("min_later_in", F.first("min_later_in").over(peers))
     per_bucket = ev.groupBy("page_id", "bucket").agg(F.min("received_ts").alias("bucket_min"))
     later_buckets = Window.partitionBy("page_id").orderBy(F.desc("bucket")).rowsBetween(
         Window.unboundedPreceding, -1

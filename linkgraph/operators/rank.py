@@ -244,6 +244,7 @@ def iterate_to_fixed_point(
     about ``damping`` per round, so what remains after the last one is about
     ``tolerance * d / (1 - d)`` on the same scale. The check is one small
     aggregate every ``check_every`` rounds; only its maximum reaches the driver.
+    Raises ``RuntimeError`` if ranks still move after ``max_iterations`` rounds.
     """
     floor = floor_factor / graph.n if graph.n else 0.0
     ranks = _materialize_round(initial_ranks(graph))
@@ -261,6 +262,8 @@ def iterate_to_fixed_point(
                 break
         else:
             ranks = nxt
+    else:
+        raise RuntimeError(f"ranks still move by more than {tolerance} a round after {max_iterations} rounds")
     return ranks
 
 

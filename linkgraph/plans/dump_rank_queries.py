@@ -129,14 +129,14 @@ def top_ranked_pages(spark: SparkSession, folder: str, k: int = O.DEFAULT_TOP_K)
 def lost_rank_by_target(spark: SparkSession, folder: str) -> DataFrame:
     """Rank that each non-vertex target absorbs in the round producing round 8."""
     graph, snaps, _ = _run(spark, folder, [7])
-    lost_pairs = graph.pairs.join(
-        graph.vertices.withColumnRenamed("page", "dst"), "dst", "left_anti"
-    ).join(graph.degrees.withColumnRenamed("page", "src"), "src")
     r7 = snaps[7].withColumnRenamed("page", "src")
+    # shares are summed first, so a popular target is one row when vertices are taken out
     return (
-        lost_pairs.join(r7, "src")
+        graph.pairs.join(graph.degrees.withColumnRenamed("page", "src"), "src")
+        .join(r7, "src")
         .groupBy(F.col("dst").alias("page"))
         .agg(F.sum(F.col("rank") * F.col("m") / F.col("deg")).alias("lost"))
+        .join(graph.vertices.select("page"), "page", "left_anti")
     )
 
 

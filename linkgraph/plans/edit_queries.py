@@ -53,7 +53,8 @@ def rank_refreshed_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_edit_report(spark: SparkSession, folder: str) -> DataFrame:
     """Events received over an hour after saving, and whether a newer one came first."""
-    return E.late_events(_events(spark, folder))
+    columns = ["edit_id", "page_id", "rev_id", "rev_ts", "received_ts"]
+    return E.late_events(E.dedupe(T.page_edits(spark, folder), columns))
 
 
 def edit_link_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,4 +64,5 @@ def edit_link_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 def edits_per_page(spark: SparkSession, folder: str) -> DataFrame:
     """Edit activity per page."""
-    return E.edits_per_page(_events(spark, folder))
+    columns = [c for c in E.EVENT_COLUMNS if c not in ("text", "comment")]
+    return E.edits_per_page(E.dedupe(T.page_edits(spark, folder), columns))

@@ -33,8 +33,8 @@ def adjacency_lines(adjacency: DataFrame) -> DataFrame:
 
 
 def state_lines(state: DataFrame) -> DataFrame:
-    """``page TAB rank [TAB targets]``; the third field is omitted for a null link list."""
-    links = F.when(F.col("outlinks").isNotNull(), F.array_join("outlinks", " "))
+    """``page TAB rank [TAB targets]``; the third field is omitted for a null or empty link list."""
+    links = F.when(F.size("outlinks") > 0, F.array_join("outlinks", " "))
     return state.select(
         "page",
         F.concat_ws("\t", _guard_key(F.col("page")), F.col("rank").cast("string"), links).alias(

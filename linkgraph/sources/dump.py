@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_START_TAG = "<page>"
@@ -201,6 +201,12 @@ def pieces_from_chunks(
     return final_pieces.unionByName(spanning)
 
 
+def file_name() -> Column:
+    """Name of the file a row was read from, as it is in the folder (Spark reports it percent-encoded)."""
+    encoded = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def records_from_chunks(
     chunks: DataFrame,
     start_tag: str = DEFAULT_START_TAG,
@@ -231,7 +237,7 @@ def read_tagged_records(
         paths = [paths]
     raw = spark.read.option("lineSep", start_tag).text(list(paths))
     return raw.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("dump_file"),
+        file_name().alias("dump_file"),
         _record_from_piece(F.col("value"), start_tag, end_tag).alias("record"),
     ).filter(F.col("record").isNotNull())
 

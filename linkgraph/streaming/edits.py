@@ -252,10 +252,11 @@ def daily_contributor_estimates(stream: DataFrame) -> DataFrame:
     """Estimated distinct contributors per UTC day of save time (HyperLogLog++, 1% error).
 
     A repeated delivery repeats its contributor and day, so it cannot change a
-    distinct count; no de-duplication state is needed.
+    distinct count; no de-duplication state is needed. Hidden contributors are
+    not counted; a day that has no others gets a zero.
     """
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("rev_ts") / 86400).cast("int"))
     return (
-        stream.filter(F.col("contributor").isNotNull())
-        .groupBy(F.to_date("rev_ts").alias("day"))
+        stream.groupBy(utc_day.alias("day"))
         .agg(F.approx_count_distinct("contributor", 0.01).cast("double").alias("contributors"))
     )

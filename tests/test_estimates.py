@@ -92,7 +92,7 @@ def test_daily_contributors_estimate(spark, small):
     got = {r.day: r.contributors for r in STQ.approx_daily_contributors(spark, small).collect()}
     _, rows = duck(small, """
         SELECT CAST(rev_ts AS DATE) AS day, count(DISTINCT contributor) FROM page_edits
-        WHERE contributor IS NOT NULL GROUP BY 1""")
+        GROUP BY 1""")
     want = dict(rows)
     assert got.keys() == want.keys()
     for day, n in want.items():
