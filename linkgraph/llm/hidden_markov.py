@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +45,9 @@ def tokens(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def token_hash(word: bytes) -> int:
-    """Signed 64-bit hash of a word."""
-    h = xxhash.xxh64_intdigest(word, HASH_SEED)
-    return h - (1 << 64) if h >> 63 else h
+def token_hashes(words: Iterable[bytes], n: int) -> np.ndarray:
+    """Signed 64-bit hashes of ``n`` words."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(HASH_SEED)), np.uint64, n).view(np.int64)
 
 
 def ending(word: bytes) -> int:
@@ -75,21 +74,27 @@ class Lexicon:
     n_classes: int
 
 
-class _Words(dict):
-    """Class, log count and kind of each word, looked up once."""
-
-    def __init__(self, lexicon: Lexicon):
-        self.lexicon = lexicon
-        self.rows: list[tuple[int, float, int, int]] = []
+class _Numbers(dict):
+    """Numbers words in the order they are first asked for."""
 
     def __missing__(self, word: bytes) -> int:
-        known, h = self.lexicon, token_hash(word)
-        at = int(np.searchsorted(known.words, h))
-        found = at < len(known.words) and known.words[at] == h
-        own = int(known.classes[at]) if found else -1
-        self.rows.append((own if own >= 0 else ending(word), math.log10(known.counts[at] + 0.5) if found else 0.0, int(found), h))
-        self[word] = len(self.rows) - 1
-        return len(self.rows) - 1
+        self[word] = number = len(self)
+        return number
+
+
+def look_up(texts: Iterable[bytes | None], lexicon: Lexicon) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text as word numbers, and by number: class, log count, whether it is shared, and hash."""
+    numbers = _Numbers()
+    coded = [np.fromiter(map(numbers.__getitem__, t := tokens(x)), np.int64, len(t)) for x in texts]
+    hashes = token_hashes(numbers, len(numbers))
+    classes = np.fromiter(map(ending, numbers), np.int64, len(numbers))
+    logs, found = np.zeros(len(numbers)), np.zeros(len(numbers), bool)
+    if len(lexicon.words):
+        at = np.minimum(np.searchsorted(lexicon.words, hashes), len(lexicon.words) - 1)
+        found = lexicon.words[at] == hashes
+        logs = np.where(found, np.log10(lexicon.counts[at] + 0.5), 0.0)
+        classes = np.where(found & (lexicon.classes[at] >= 0), lexicon.classes[at], classes)
+    return coded, classes, logs, found, hashes
 
 
 def _order(lengths: np.ndarray) -> Iterator[np.ndarray]:
@@ -142,7 +147,7 @@ def _held_out() -> Column:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def out(counts: Counter) -> pa.RecordBatch:
-        columns = [token_hash(w) for w in counts], [ending(w) for w in counts], list(counts.values())
+        columns = token_hashes(counts, len(counts)), [ending(w) for w in counts], list(counts.values())
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()), strict=True)], ["token", "ending", "n"]
         )
@@ -189,15 +194,11 @@ def train(docs: DataFrame, vocabulary: DataFrame, total: int, n_texts: int) -> t
 def _code(shared):
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = shared.value
-        words = _Words(lexicon)
-        for batch in batches:
-            out = []
-            for text in batch.column(0):
-                at = [words[w] for w in tokens(text.as_py())]
-                out.append(np.array([*(words.rows[i][0] for i in at), lexicon.n_classes - 1], np.uint16).tobytes())
-                if len(words) > 400_000:
-                    words = _Words(lexicon)
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["classes"])
+        for whole in batches:
+            for first in range(0, len(whole), 2000):
+                coded, classes, *_ = look_up((x.as_py() for x in whole.column(0).slice(first, 2000)), lexicon)
+                out = [np.append(classes[x], lexicon.n_classes - 1).astype(np.uint16).tobytes() for x in coded]
+                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["classes"])
 
     return code
 
@@ -228,12 +229,9 @@ def _score(model: Model, shared, unit: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = shared.value
         for whole in batches:
-            for first in range(0, len(whole), 1000):
-                batch = whole.slice(first, 1000)
-                words = _Words(lexicon)
-                at = [np.fromiter(map(words.__getitem__, t := tokens(x.as_py())), np.int64, len(t)) for x in batch.column(2)]
-                table = list(zip(*words.rows, strict=True)) or [()] * 4
-                classes, logs, found, hashes = (np.array(c, k) for c, k in zip(table, (np.int64, float, bool, np.int64), strict=True))
+            for first in range(0, len(whole), 2000):
+                batch = whole.slice(first, 2000)
+                at, classes, logs, found, hashes = look_up((x.as_py() for x in batch.column(2)), lexicon)
                 own = classes >= ENDINGS
                 parts = np.where(own, 0.0, logs - unit[np.minimum(classes, len(unit) - 1)])
                 lengths = np.array([len(x) + 1 for x in at])
