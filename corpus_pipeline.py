@@ -22,7 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take lines out that an earlier document has; documents that have no line of their own go."""
     cleaned = line_dedup.drop_repeated_lines(docs)
-    cleaned = cleaned.where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
+    cleaned = cleaned.where((F.col(cleaned.columns[-1]) == 0) | (F.trim("text") != ""))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
