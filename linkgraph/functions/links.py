@@ -88,6 +88,17 @@ def link_target(token: Column) -> Column:
     return F.regexp_replace(raw, ASCII_WHITESPACE_CLASS, "_")
 
 
+def link_phrase(token: Column) -> Column:
+    """The text a reader sees for a link, in lower case with single spaces.
+
+    That is what follows the first ``|``, or else the target up to its ``#``.
+    """
+    inside = F.substring(token, open_width(token) + 1, F.length(token) - open_width(token) - 1)
+    label = F.substring(token, F.instr(token, "|") + 1, F.length(token) - F.instr(token, "|") - 1)
+    shown = F.when(token.contains("|"), label).otherwise(F.substring_index(inside, "#", 1))
+    return F.lower(F.trim(F.regexp_replace(shown, r"[ \t\n\x0B\f\r_]+", " ")))
+
+
 def link_tokens_array(body: Column) -> Column:
     """All non-overlapping link tokens of a text, left to right."""
     return F.regexp_extract_all(body, F.lit(LINK_TOKEN_PATTERN), 0)

@@ -130,26 +130,22 @@ def edit_link_graph(events: DataFrame) -> DataFrame:
     )
 
 
-def refresh_graph(base: DataFrame, events: DataFrame) -> DataFrame:
-    """Merge edits into a stored graph ``page, outlinks``.
-
-    A key's latest event replaces its stored list (a deletion removes it); keys
-    without events keep their list; keys without links are dropped.
-    """
+def graph_changes(events: DataFrame) -> DataFrame:
+    """The new link list of every edited page, by its latest event: ``page, outlinks`` (empty if deleted)."""
     latest = latest_by(article_events(events), "page", ["action", "text"])
-    updates = latest.select(
-        "page",
-        F.when(F.col("action") == "delete", F.array().cast("array<string>"))
-        .otherwise(F.sort_array(text_links(F.col("text"))))
-        .alias("new_links"),
-    )
-    merged = base.join(updates, "page", "full").select(
-        "page",
-        F.when(F.col("new_links").isNotNull(), F.col("new_links"))
-        .otherwise(F.sort_array("outlinks"))
-        .alias("outlinks"),
+    links = F.when(F.col("action") == "delete", F.array().cast("array<string>")).otherwise(
+        F.sort_array(text_links(F.col("text")))
     )
-    return merged.filter(F.size("outlinks") > 0)
+    return latest.select("page", links.alias("outlinks"))
+
+
+def refresh_graph(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """A stored graph ``page, outlinks`` as it reads with stored changes applied.
+
+    A changed page has its new list, the others keep theirs; pages without links are dropped.
+    """
+    kept = base.join(changes.select("page"), "page", "left_anti")
+    return kept.unionByName(changes).filter(F.size("outlinks") > 0)
 
 
 def _bucketed(events: DataFrame, bucket: str) -> DataFrame:

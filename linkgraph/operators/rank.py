@@ -227,6 +227,28 @@ def iterate(
     return out
 
 
+def iterate_with_restart(
+    graph: PreparedGraph,
+    restart: DataFrame,
+    iterations: int = DEFAULT_ITERATIONS,
+    damping: float = DEFAULT_DAMPING,
+) -> DataFrame:
+    """Ranks whose restart goes to vertices by weight instead of evenly: ``page, weight, rank``.
+
+    ``restart`` holds ``page, weight``, one row per page; vertices without a row weigh 0.
+    Ranks start at the weights.
+    """
+    weights = _materialize_keyed(
+        graph.vertices.join(restart, "page", "left").select("page", F.coalesce("weight", F.lit(0.0)).alias("weight")), "page"
+    )
+    ranks = weights.select("page", F.col("weight").alias("rank"))
+    for _ in range(iterations):
+        incoming = incoming_rank(rank_contributions(ranks, graph.weights))
+        rank = F.lit(damping) * F.coalesce("incoming", F.lit(0.0)) + F.lit(1.0 - damping) * F.col("weight")
+        ranks = _materialize_round(weights.join(incoming, "page", "left").select("page", rank.alias("rank")))
+    return weights.join(ranks, "page")
+
+
 def iterate_to_fixed_point(
     graph: PreparedGraph,
     damping: float = DEFAULT_DAMPING,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import links as L
+from ..session import materialize
 
 _TITLE = r"(?s)<title>(.*?)</title>"
 _TEXT_TAG = r"(?s)<text([^>]*)>"
@@ -125,3 +126,16 @@ def namespace_counts(pages: DataFrame) -> DataFrame:
         .groupBy(F.substring_index("title", ":", 1).alias("prefix"))
         .agg(F.count("*").alias("pages"))
     )
+
+
+def link_texts(tokens: DataFrame) -> DataFrame:
+    """Accepted tokens as a dictionary of link texts: ``phrase, page, links, share``.
+
+    Phrases ignore case and spacing. ``share`` is the part of the phrase's links that lead to the page.
+    """
+    edges = tokens.select(
+        L.link_phrase(F.col("token")).alias("phrase"), L.link_target(F.col("token")).alias("page")
+    ).filter("phrase != '' and page != ''")
+    counts = materialize(edges.groupBy("phrase", "page").agg(F.count("*").alias("links")))
+    totals = counts.groupBy("phrase").agg(F.sum("links").alias("total"))
+    return counts.join(totals, "phrase").select("phrase", "page", "links", (F.col("links") / F.col("total")).alias("share"))

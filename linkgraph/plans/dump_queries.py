@@ -290,9 +290,15 @@ def dump_record_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records the page parser drops, with their file and reason (for quarantine)."""
-    records = T.dump_records(spark, folder)
-    title = F.regexp_extract(F.col("record"), r"(?s)<title>(.*?)</title>", 1)
-    return records.filter(title == "").select(
-        "dump_file", "record", F.lit("no_title").alias("reason")
-    )
+    """Records without a title or without an end (``cut_off``), with their file and reason (for quarantine)."""
+    pieces = D.pieces_from_chunks(T.dump_chunks(spark, folder))
+    whole = D._record_from_piece(F.col("piece"), D.DEFAULT_START_TAG, D.DEFAULT_END_TAG)
+    title = F.regexp_extract(whole, r"(?s)<title>(.*?)</title>", 1)
+    reason = F.when(whole.isNull(), "cut_off").when(title == "", "no_title")
+    record = F.coalesce(whole, F.concat(F.lit(D.DEFAULT_START_TAG), "piece"))
+    return pieces.select("dump_file", record.alias("record"), reason.alias("reason")).filter("reason is not null")
+
+
+def link_text_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages each link text leads to, and how often, to recognise page names in other text."""
+    return W.link_texts(W.filter_links(T.dump_tokens(spark, folder)))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import rank as R
+from ..operators import redirects as RD
 from ..operators import report as O
+from ..session import materialize
 from . import tables as T
 from .rank_job import rank_edges, reports_table
 
@@ -170,3 +172,17 @@ def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("i") + 1).alias("q"),
         "rank",
     )
+
+
+def rank_resolved_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks with redirects resolved: ``page, rank, redirects``.
+
+    Links to an alternative name count for the page it leads to; ``redirects``
+    is the number of names that lead there.
+    """
+    texts = materialize(RD.page_links(T.dump_articles(spark, folder)))
+    redirects = materialize(RD.redirect_pages(texts))
+    ends = RD.redirect_ends(redirects)
+    ranks = R.iterate(R.prepare_from_edges(RD.resolved_edges(texts, redirects, ends)))[R.DEFAULT_ITERATIONS]
+    names = ends.groupBy(F.col("target").alias("page")).agg(F.count("*").alias("redirects"))
+    return ranks.join(names, "page", "left").select("page", "rank", F.coalesce("redirects", F.lit(0)).cast("long").alias("redirects"))

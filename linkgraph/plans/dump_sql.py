@@ -186,3 +186,15 @@ SELECT f.dump_file,
        coalesce((SELECT any_value(cut_off) FROM last_piece l WHERE l.dump_file = f.dump_file), false) AS cut_off
 FROM files f
 """
+
+LINK_TEXT_DICTIONARY_SQL = EXTRACTION_CTES + r"""
+, shown AS (
+    SELECT target AS page,
+           CASE WHEN contains(token, '|') THEN substr(left(token, -1), strpos(token, '|') + 1)
+                ELSE split_part(regexp_replace(left(token, -1), '^\[\[?', ''), '#', 1) END AS text
+    FROM kept WHERE target <> ''
+),
+phrases AS (SELECT page, lower(trim(regexp_replace(text, '[ \t\n\x0B\f\r_]+', ' ', 'g'))) AS phrase FROM shown)
+SELECT phrase, page, count(*) AS links, count(*) / sum(count(*)) OVER (PARTITION BY phrase) AS share
+FROM phrases WHERE phrase <> '' GROUP BY phrase, page
+"""

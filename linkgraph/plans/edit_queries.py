@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import edits as E
 from ..operators import graph as G
 from ..operators import rank as R
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from . import tables as T
 
 
@@ -25,11 +25,19 @@ def dedupe_page_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_page_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest revision of every page, merged into a stored table (tombstones kept)."""
-    stored = E.merge_revisions(E.empty_revision_table(spark), _events(spark, folder))
-    path = scratch_path(spark, "current-revisions")
-    stored.write.parquet(path)
-    return E.visible_revisions(spark.read.parquet(path))
+    """Latest revision of every page: the last day's events are merged into the table stored before.
+
+    The merge updates, inserts and deletes by page; deleted pages stay as hidden tombstones.
+    """
+    events = T.page_edits(spark, folder)
+    last_day = F.lit(events.agg(F.max("received_ts") - F.expr("interval 1 day")).first()[0]).cast("timestamp")
+    old = F.coalesce(F.col("received_ts") <= last_day, F.lit(True))
+    stored = E.empty_revision_table(spark)
+    for part in (old, ~old):
+        path = scratch_path(spark, "current-revisions")
+        E.merge_revisions(stored, E.dedupe(events.filter(part))).write.parquet(path)
+        stored = spark.read.parquet(path)
+    return E.visible_revisions(stored)
 
 
 def edit_link_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +46,15 @@ def edit_link_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_dump_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """The dump's link graph with every edited page's links replaced by its latest edit."""
-    base = G.build_adjacency(T.dump_edges(spark, folder))
-    return E.refresh_graph(base, _events(spark, folder))
+    """The dump's link graph with every edited page's links replaced by its latest edit.
+
+    The graph is stored once. Edits add only the changed pages' lists beside it,
+    and reading puts the two together.
+    """
+    path = scratch_path(spark, "link-graph")
+    G.build_adjacency(T.dump_edges(spark, folder)).write.parquet(f"{path}/pages")
+    E.graph_changes(_events(spark, folder)).write.parquet(f"{path}/changes")
+    return E.refresh_graph(spark.read.parquet(f"{path}/pages"), spark.read.parquet(f"{path}/changes"))
 
 
 def rank_refreshed_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +80,15 @@ def edits_per_page(spark: SparkSession, folder: str) -> DataFrame:
     """Edit activity per page."""
     columns = [c for c in E.EVENT_COLUMNS if c not in ("text", "comment")]
     return E.edits_per_page(E.dedupe(T.page_edits(spark, folder), columns))
+
+
+def rank_by_edit_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the dump's pages by their importance to what is being edited: ``page, weight, rank``.
+
+    The damped restart goes to edited pages, in proportion to their events.
+    """
+    graph = R.prepare_from_edges(T.dump_edges(spark, folder))
+    events = E.article_events(E.dedupe(T.page_edits(spark, folder), ["edit_id", "received_ts", "rev_id", "ns", "title"]))
+    counts = materialize(events.groupBy("page").agg(F.count("*").alias("events")).join(graph.vertices, "page", "left_semi"))
+    total = counts.agg(F.sum("events")).first()[0] or 1
+    return R.iterate_with_restart(graph, counts.select("page", (F.col("events") / total).alias("weight")))

@@ -164,3 +164,22 @@ def graph_diff(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
         F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
     )
+
+
+def report_lines_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Two published reports side by side, page by page, with the change of position.
+
+    Lines that can't be read are stored with their report's name and the reason in a
+    quarantine folder under the checkpoint folder.
+    """
+    quarantine = scratch_path(spark, "report-line-quarantine")
+    sides = []
+    for name in ("old", "new"):
+        lines = T.table(spark, folder, f"{name}_report_lines").select("line")
+        S.write_quarantine(ST.state_issues(lines), f"{quarantine}/report={name}")
+        ranked = O.with_positions(ST.dedupe_state(lines).select("page", "rank"), [F.desc("rank"), F.asc("page")])
+        sides.append(ranked.select("page", F.col("rank").alias(f"{name}_rank"), F.col("position").alias(f"{name}_position")))
+    return sides[0].join(sides[1], "page", "full").select(
+        "page", "old_rank", "new_rank", "old_position", "new_position",
+        (F.col("old_position") - F.col("new_position")).alias("position_change"),
+    )

@@ -154,3 +154,20 @@ SELECT p.page, p.page IN (SELECT page FROM dump) AS in_dump, p.page IN (SELECT p
        CAST(coalesce(d.added, 0) AS BIGINT) AS added, CAST(coalesce(d.removed, 0) AS BIGINT) AS removed
 FROM all_pages p LEFT JOIN diff d USING (page)
 """
+
+
+def _positions(table: str) -> str:
+    """The pages of a report with their ranks and positions, as a subquery."""
+    return f"""(
+    SELECT page, rank, row_number() OVER (ORDER BY rank DESC, page) AS position
+    FROM (SELECT split_part(min(line), chr(9), 1) AS page, CAST(split_part(min(line), chr(9), 2) AS DOUBLE) AS rank
+          FROM {table}
+          WHERE regexp_matches(line, '^[^\\t]+\\t[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?(\\t|$)')
+          GROUP BY split_part(line, chr(9), 1)))"""
+
+
+REPORT_LINES_DIFF_SQL = f"""
+SELECT page, o.rank AS old_rank, n.rank AS new_rank, o.position AS old_position, n.position AS new_position,
+       o.position - n.position AS position_change
+FROM {_positions('old_report_lines')} o FULL JOIN {_positions('new_report_lines')} n USING (page)
+"""

@@ -201,8 +201,14 @@ def pieces_from_chunks(
     return final_pieces.unionByName(spanning)
 
 
-def file_name() -> Column:
-    """Name of the file a row was read from, as it is in the folder (Spark reports it percent-encoded)."""
+def file_name(rows: DataFrame) -> Column:
+    """Name of the dump file that text rows were read from.
+
+    A dump stored as a folder ``dump_file=NAME`` of part files has the name as a
+    column. Otherwise it is the file's own name, which Spark reports percent-encoded.
+    """
+    if "dump_file" in rows.columns:
+        return F.col("dump_file").cast("string")
     encoded = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
@@ -229,7 +235,8 @@ def read_tagged_records(
 
     ``paths`` is a path, a glob or a list of them. The text source cuts the files
     at every start tag, so a split may begin anywhere and still yield whole
-    records. ``dump_file`` is the file name without its folder. Known limit: the
+    records. ``dump_file`` is the file name without its folder; a dump may also be a
+    folder of parts, see :func:`file_name`. Known limit: the
     text before a file's first start tag is read as a piece too, and would count
     as a record if it held an end tag (a dump's preamble never does).
     """
@@ -237,7 +244,7 @@ def read_tagged_records(
         paths = [paths]
     raw = spark.read.option("lineSep", start_tag).text(list(paths))
     return raw.select(
-        file_name().alias("dump_file"),
+        file_name(raw).alias("dump_file"),
         _record_from_piece(F.col("value"), start_tag, end_tag).alias("record"),
     ).filter(F.col("record").isNotNull())
 

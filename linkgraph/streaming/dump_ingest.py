@@ -27,7 +27,7 @@ def dump_file_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.text(watch_dir)
     return raw.select(
-        D.file_name().alias("dump_file"),
+        D.file_name(raw).alias("dump_file"),
         D._record_from_piece(F.col("value"), start_tag, end_tag).alias("record"),
     ).filter(F.col("record").isNotNull())
 

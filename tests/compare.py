@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["dump_chunks", "page_edits", "outlink_lines", "rank_lines"]
+TABLES = ["dump_chunks", "page_edits", "outlink_lines", "rank_lines", "old_report_lines", "new_report_lines"]
 
 
 def duck(folder: str, sql: str):

@@ -82,7 +82,7 @@ def test_refresh_graph(spark, events):
         [("Ongoing_events", ["Q"]), ("Old_page", ["A"]), ("Untouched", ["B", "B"])],
         "page string, outlinks array<string>",
     )
-    got = {r.page: list(r.outlinks) for r in E.refresh_graph(base, E.dedupe(events)).collect()}
+    got = {r.page: list(r.outlinks) for r in E.refresh_graph(base, E.graph_changes(E.dedupe(events))).collect()}
     assert got == {"Ongoing_events": ["A", "E"], "Untouched": ["B", "B"], "Back_again": ["Y", "Y"]}
 
 
