@@ -5,15 +5,15 @@ Two lines are the same if they are equal, or if both have at least
 become equal once the word that differs is deleted, so each line is entered under
 the hashes of its deletion variants and an equality join brings the pairs together.
 
-Most lines have no near twin. A first round therefore deletes from each line's few
-longest words only: one changed word leaves all but one of them in place. Lines
-that share no such variant are done. A changed word also leaves the line's first or
-last half as it was; lines that share no half are done too. The others get all their variants.
+Most lines have no near twin. A changed word leaves the line's first or last half
+as it was, so lines that share no half with another are done before any variants are
+listed. A variant's hash combines one hash for each word and its place, so all variants
+of a line come from one running total, in time linear in its words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgraph.llm.text import BLANKS, broadcast_if_small, free_name
@@ -21,15 +21,16 @@ from linkgraph.session import materialize
 
 #: Shorter lines are only dropped if equal.
 MIN_WORDS = 8
-LONGEST_WORDS = 4
 #: Rows (of five numbers) up to which the lines to look at closely are broadcast.
 BROADCAST_LINES = 500_000
+#: Line numbers, with five for each document, up to which the lines to drop are broadcast.
+BROADCAST_NUMBERS = 2_000_000
 
 _LAST = (1 << 63) - 1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``at`` (document, its text's hash, line number), ``line`` and the two halves of its hash; blank lines are left out."""
+    """``at`` (document, its text's hash, line number), ``line`` and its hash in two parts; blank lines are left out."""
     text = F.col("text").cast("string")
     return (
         docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"), F.xxhash64(text).alias("copy"), text.alias("text"))
@@ -40,19 +41,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _rough_variants(line: Column) -> Column:
-    """Hashes of the line's longest words, each left out in turn; null for short lines."""
-    words = F.split(line, " ")
-    ranked = F.transform(
-        words, lambda w: F.shiftleft(F.least(F.length(w), F.lit(32767)).cast("long"), 48).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 16))
-    )
-    longest = F.slice(F.reverse(F.sort_array(F.array_distinct(ranked))), 1, LONGEST_WORDS)
-    return F.when(F.size(words) >= MIN_WORDS, longest)
-
-
-def _left_out(longest: Column) -> Column:
-    fewer = F.transform(longest, lambda x: F.xxhash64(F.array_remove(longest, x)))
-    return F.when(F.size(longest) < LONGEST_WORDS, F.array_append(fewer, F.xxhash64(longest))).otherwise(fewer)
+def _halves(line: Column) -> Column:
+    """Hashes of a line's first and last half, also of the halves it would have with one word less; null for short lines."""
+    n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    words = lambda k: F.call_function("substring_index", line, F.lit(" "), k.cast("int"))
+    half = lambda k: [F.xxhash64(F.lit(0), words(k)), F.xxhash64(F.lit(1), words(-k))]
+    return F.when(n >= MIN_WORDS, F.array_distinct(F.array(*half(F.floor(n / 2)), *half(F.floor((n - 1) / 2)))))
 
 
 def _without(words: Column, i: Column) -> Column:
@@ -60,33 +54,43 @@ def _without(words: Column, i: Column) -> Column:
     return F.when(i < 0, words).otherwise(F.concat(F.slice(words, F.lit(1), i), F.slice(words, i + 2, F.size(words))))
 
 
-def _halves(w: Column) -> Column:
-    """Hashes of the first and the last half of a line, also of the halves it would have with one word less."""
-    n = F.size(w)
-    half = lambda k: [F.xxhash64(F.lit(0), F.slice(w, F.lit(1), k)), F.xxhash64(F.lit(1), F.slice(w, n - k + 1, k))]
-    return F.array_distinct(F.array(*half(F.floor(n / 2).cast("int")), *half(F.floor((n - 1) / 2).cast("int"))))
+def _variants(near: DataFrame) -> DataFrame:
+    """Each line's own ``key`` and, for each ``gap``, those with that word left out and with it replaced.
+
+    Lines with the same rest and gap differ in that one word; a line equal to another's rest lacks one word.
+    """
+    here, before = F.xxhash64("word", "gap"), F.xxhash64("word", F.col("gap") - 1)
+    words = near.select("h1", "h2", "at", F.posexplode(F.split("line", " ")).alias("gap", "word"))
+    words = words.select("h1", "h2", "at", "gap", here.alias("here"), before.alias("before"))
+    in_line = Window.partitionBy("h1", "h2").orderBy("gap")
+    whole_line = in_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = F.bit_xor(F.col("here").bitwiseXOR(F.col("before"))).over(in_line.rowsBetween(Window.unboundedPreceding, 0))
+    words = words.select(
+        "h1",
+        "h2",
+        "at",
+        "gap",
+        so_far.bitwiseXOR(F.col("here")).bitwiseXOR(F.bit_xor("before").over(whole_line)).alias("rest"),
+        F.bit_xor("here").over(whole_line).alias("all"),
+    )
+    entry = lambda key, gap, whole: F.struct(key.alias("key"), gap.cast("int").alias("gap"), F.lit(whole).alias("whole"))
+    both = [entry(F.xxhash64("rest", "gap"), F.col("gap"), True), entry(F.col("rest"), F.col("gap"), False)]
+    itself = entry(F.col("all"), F.lit(-1), True)
+    return words.select("h1", "h2", "at", F.when(F.col("gap") == 0, F.array(*both, itself)).otherwise(F.array(*both)).alias("entries")).select(
+        "h1", "h2", "at", F.inline("entries")
+    )
 
 
 def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """``h1``, ``h2`` of the lines that differ in one word from an earlier line."""
-    rough = firsts.where("longest is not null").select("h1", "h2", "first", F.explode(_left_out(F.col("longest"))).alias("variant"))
-    shared = rough.groupBy("variant").count().where("count > 1").select("variant")
-    look = materialize(rough.join(shared, "variant").select("h1", "h2", F.col("first").alias("at")).distinct())
-    near = _lines(docs).select("at", "line").join(broadcast_if_small(look, BROADCAST_LINES), "at")
-    near = materialize(near.select("h1", "h2", "at", F.split("line", " ").alias("words")).withColumn("w", F.transform("words", lambda x: F.xxhash64(x))))
-
-    halves = near.select("h1", "h2", F.explode_outer(_halves(F.col("w"))).alias("half"))
-    common = halves.groupBy("half").count().where("count > 1").select("half")
-    close = halves.join(common, "half").select("h1", "h2").distinct()
-    near = near.join(close, ["h1", "h2"], "left_semi")
-    near = materialize(near.withColumn("rests", F.transform("w", lambda x, i: F.xxhash64(_without(F.col("w"), i)))))
-
-    # Lines with the same rest and gap differ in that one word; a line equal to another's rest lacks one word.
-    entry = lambda key, i, whole: F.struct(key.alias("key"), i.cast("int").alias("gap"), F.lit(whole).alias("whole"))
-    replaced = F.transform("rests", lambda x, i: entry(F.xxhash64(x, i), i, True))
-    missing = F.transform("rests", lambda x, i: entry(x, i, False))
-    itself = F.array(entry(F.xxhash64("w"), F.lit(-1), True))
-    entries = near.select("h1", "h2", "at", F.inline_outer(F.concat(replaced, missing, itself)))
+    halves = firsts.where("halves is not null").select("h1", "h2", "first", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").count().where("count > 1").select("half")
+    look = materialize(halves.join(shared, "half").select("h1", "h2", F.col("first").alias("at")).distinct())
+    near = materialize(_lines(docs).select("at", "line").join(broadcast_if_small(look, BROADCAST_LINES), "at"))
+
+    entries = _variants(near)
+    keys = entries.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("key")
+    entries = materialize(entries.join(broadcast_if_small(materialize(keys), BROADCAST_LINES), "key"))
     line = F.struct("at", "h1", "h2", "gap")
     earliest = entries.groupBy("key").agg(F.min(line).alias("any"), F.min(F.when(F.col("whole"), line)).alias("full"), F.max("at").alias("last"))
     earliest = earliest.where("any.at < last")
@@ -98,7 +102,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("other", "gap")).alias("m"))
         .select("h1", "h2", "m.gap", F.col("m.other.h1").alias("o1"), F.col("m.other.h2").alias("o2"), F.col("m.other.gap").alias("other_gap"))
     )
-    texts = near.select("h1", "h2", "words").dropDuplicates(["h1", "h2"])
+    texts = near.select("h1", "h2", F.split("line", " ").alias("words")).dropDuplicates(["h1", "h2"])
     others = texts.select(F.col("h1").alias("o1"), F.col("h2").alias("o2"), F.col("words").alias("other_words"))
     return (
         pairs.join(texts, ["h1", "h2"])
@@ -116,9 +120,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = _lines(docs)
     firsts = materialize(
-        lines.withColumn("longest", _rough_variants(F.col("line")))
+        lines.withColumn("halves", _halves(F.col("line")))
         .groupBy("h1", "h2")
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.any_value("longest").alias("longest"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.any_value("halves").alias("halves"))
     )
     near = materialize(_near_repeats(docs, firsts).withColumn("near", F.lit(True)))
     again = firsts.join(near, ["h1", "h2"], "left").where("near or first < last").select("h1", "h2", "first", "near")
@@ -143,7 +147,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         "row", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(_LAST)).alias("doc"), F.xxhash64(text).alias("copy")
     )
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("dropped", i)), "\n")
-    joined = rows.join(repeated_lines(docs), ["doc", "copy"], "left")
+    repeated = materialize(repeated_lines(docs))
+    numbers = repeated.agg(F.sum(F.size("dropped") + 5)).first()[0] or 0
+    joined = rows.join(F.broadcast(repeated) if numbers <= BROADCAST_NUMBERS else repeated, ["doc", "copy"], "left")
     cleaned = F.when(F.col("dropped").isNull(), text).otherwise(kept)
     others = [F.col("row")[c].alias(c) if c != "text" else cleaned.alias("text") for c in docs.columns]
     return joined.select(*others, F.coalesce(F.size("dropped"), F.lit(0)).alias(free_name(docs, "n_dropped")))
