@@ -5,8 +5,9 @@ the characters and the punctuation marks outside links are averaged over its
 blocks. The two ratios are fused by their product, smoothed over the page's
 order of blocks, and paths above the standard deviation of the scores hold the
 content. The smallest element around them is the article: all its blocks count,
-so short paragraphs and headings stay. Elements that never hold an article,
-such as menus, forms, scripts and comment sections, are left out beforehand.
+so short paragraphs and headings stay. Elements beside the article, such as menus,
+forms, scripts and comment sections, are left out beforehand. Forms and elements
+marked by class, id or role stay if they turn out to be around the article.
 """
 
 from __future__ import annotations
@@ -25,9 +26,17 @@ from pyspark.sql import functions as F
 #: Elements whose content is not text to read.
 RAW = ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "canvas", "audio", "video", "select")
 #: Elements beside the article.
-ASIDE = {"head", "nav", "footer", "aside", "form", "button", "menu", "dialog", "fieldset"}
+ASIDE = {"head", "nav", "footer", "aside", "button", "menu", "dialog", "fieldset"}
+#: Elements that are part of an article, never all of it.
+PARTS = {
+    "p", "li", "ul", "ol", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr", "th", "caption", "blockquote", "pre", "figure", "figcaption",
+    "h1", "h2", "h3", "h4", "h5", "h6",
+}
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements that hold an article by their meaning, and those never left out for their names.
+ARTICLE = {"article", "main"}
+WHOLE = {"html", "body"} | ARTICLE
 #: Elements within a line of text.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
@@ -45,6 +54,8 @@ BESIDE = re.compile(
     r"social|sponsor\w*|subscribe|toolbar|widget|alert|complementary|contentinfo|search)(?:$|[\s_-])",
     re.I,
 )
+#: Names that say what a layout has or lacks, such as ``has-sidebar``.
+_LAYOUT = re.compile(r"(?<![^\s_-])(?:no|has|with|without)[_-][^\s]*", re.I)
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S)
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|$)", re.I) for tag in RAW}
 _MARKED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -54,10 +65,11 @@ _PUNCTUATION = ".,;:!?…。、，！？；："
 
 @dataclass
 class Block:
-    """Text of one block element between other blocks; ``inside`` lists the open elements' numbers."""
+    """Text of one block element between other blocks; ``inside`` lists the open elements' numbers, ``beside`` those that may lie beside the article."""
 
     path: tuple[str, ...]
     inside: tuple[int, ...]
+    beside: tuple[int, ...] = ()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -67,9 +79,10 @@ class Block:
 
 
 def blocks(page: str) -> list[Block]:
-    """The readable blocks of a page in order, without elements that never hold an article."""
+    """The readable blocks of a page in order, without elements beside the article."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool]] = []  # tag, number, whether it lies beside the article
+    stack: list[tuple[str, int, bool, tuple[int, ...]]] = []  # tag, number, whether it is left out, elements around it that may be
+    articles: list[tuple[int, ...]] = []  # for each article or main, the elements around it that may be left out
     current: Block | None = None
     links, number, at = 0, 0, 0
 
@@ -77,8 +90,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal current
         if text and not (stack and stack[-1][2]):
             if current is None:
-                kept = [(tag, k) for tag, k, _ in stack if tag not in INLINE]
-                current = Block(tuple(t for t, _ in kept), tuple(k for _, k in kept))
+                kept = [(tag, k) for tag, k, *_ in stack if tag not in INLINE]
+                current = Block(tuple(t for t, _ in kept), tuple(k for _, k in kept), stack[-1][3] if stack else ())
                 found.append(current)
             text = html.unescape(text) if "&" in text else text
             current.parts.append(text)
@@ -86,7 +99,7 @@ def blocks(page: str) -> list[Block]:
 
     def close(depth: int) -> None:
         nonlocal current, links
-        for tag, _, _ in stack[depth:]:
+        for tag, *_ in stack[depth:]:
             if tag == "a":
                 links -= 1
             elif tag not in INLINE:
@@ -132,18 +145,36 @@ def blocks(page: str) -> list[Block]:
                     if stack[i][0] in same:
                         close(i)
         number += 1
-        stack.append((tag, number, bool(stack and stack[-1][2]) or _beside(tag, m[3], stack)))
+        out, around = stack[-1][2:] if stack else (False, ())
+        if _beside(tag, m[3]):
+            around = (*around, number)
+            current = None
+        out = out or tag in ASIDE or bool(_HIDDEN.search(m[3])) and tag not in WHOLE or tag == "header" and not any(t in ARTICLE for t, *_ in stack)
+        if tag in ARTICLE and not out:
+            articles.append(around)
+        stack.append((tag, number, out, around))
         links += tag == "a"
     say(page[at:] if "<" not in page[at:] else page[at : page.index("<", at)])
-    return [b for b in found if b.text]
+    return _without_beside([b for b in found if b.text], articles)
+
 
+def _beside(tag: str, attributes: str) -> bool:
+    """Whether an element seems to lie beside the article."""
+    if tag in WHOLE or not attributes:
+        return tag == "form"
+    names = (_LAYOUT.sub("", " ".join(filter(None, m.groups()))) for m in _MARKED.finditer(attributes))
+    return tag == "form" or any(map(BESIDE.search, names))
 
-def _beside(tag: str, attributes: str, stack: list[tuple[str, int, bool]]) -> bool:
-    if tag in ASIDE or tag == "header" and not any(t in ("article", "main") for t, _, _ in stack):
-        return True
-    if tag in ("html", "body", "article", "main") or not attributes:
-        return False
-    return bool(_HIDDEN.search(attributes)) or any(BESIDE.search(" ".join(filter(None, m.groups()))) for m in _MARKED.finditer(attributes))
+
+def _without_beside(found: list[Block], articles: list[tuple[int, ...]]) -> list[Block]:
+    """Leave out elements that seem to lie beside the article, unless they hold every article or, without any, nearly all text."""
+    held: dict[int, int] = {}
+    for b in found:
+        for k in b.beside:
+            held[k] = held.get(k, 0) + len(b.text)
+    total = sum(len(b.text) for b in found)
+    around = {k for k, size in held.items() if (all(k in a for a in articles) if articles else size >= 0.75 * total)}
+    return [b for b in found if around.issuperset(b.beside)]
 
 
 def path_scores(found: list[Block]) -> np.ndarray:
@@ -167,19 +198,22 @@ def main_text(page: str | None) -> str:
         return ""
     scores = path_scores(found)
     content = scores >= min(scores.std(), scores.max())
-    sizes = np.array([len(b.text) for b in found]) * content
-    inside: dict[int, int] = {}
-    for b, size in zip(found, sizes, strict=True):
-        for k in b.inside:
-            inside[k] = inside.get(k, 0) + int(size)
-    # numbers grow inwards, so the last element with most of the content is the smallest one around it
-    around = max((k for k, size in inside.items() if size >= 0.75 * sizes.sum()), default=None)
-    if around is not None:
-        tags = {k: tag for b in found for k, tag in zip(b.inside, b.path, strict=True)}
-        parents = next(b.inside[: b.inside.index(around) + 1] for b in found if around in b.inside)
-        around = next((k for k in parents if tags[k] in ("article", "main")), around)
-        if tags[around] in ("p", "li", "td", "blockquote", "pre") and len(parents) > 1:
-            around = parents[-2]
+    core = [b for b, c in zip(found, content, strict=True) if c]
+    core = [b for b in core if b.linked < len(b.text) / 2] or core
+    sizes: dict[int, int] = {}
+    for b in core:
+        for k, tag in zip(b.inside, b.path, strict=True):
+            if tag in ARTICLE:
+                sizes[k] = sizes.get(k, 0) + len(b.text)
+    most = 0.75 * sum(len(b.text) for b in core)
+    around = min((k for k, size in sizes.items() if size >= most), default=None)
+    if around is None:
+        depth = 0
+        while all(len(b.inside) > depth and b.inside[depth] == core[0].inside[depth] for b in core if len(core[0].inside) > depth) and depth < len(core[0].inside):
+            depth += 1
+        while depth and (core[0].path[depth - 1] in PARTS or core[0].path[depth - 1 :] == ("td",)):
+            depth -= 1
+        around = core[0].inside[depth - 1] if depth else None
     return " ".join(b.text for b in found if around is None or around in b.inside)
 
 
