@@ -2,7 +2,8 @@
 
 Words and word pairs are hashed into buckets. The buckets' shares among trusted
 documents and among all documents form two multinomials; a document's score is
-the mean log ratio of the two over its words and pairs. Repetition and length
+the mean log ratio of the two over its words and pairs. A few bad words hardly
+move the mean of a long text, so its worst five-word window counts too. Repetition and length
 rules reject documents that no such model should judge. Everything is built from
 Spark's own expressions and runs next to the scan, without a shuffle of texts.
 """
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm.text import BLANKS, words
 
-BUCKETS = 16_384
+#: Enough that rare bad words seldom share a bucket with ordinary ones.
+BUCKETS = 1 << 19
 #: Trusted documents used, those with the smallest hash of their id; they are broadcast.
 TRUSTED_MOST = 20_000
 #: Least mean log ratio of a kept document.
 THRESHOLD = -0.15
+#: Least mean log ratio of the words in a kept document's worst window.
+WORST_THRESHOLD = -1.0
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
@@ -34,20 +38,24 @@ def _next(array: Column, i: Column, step: int = 1) -> Column:
 
 
 def _hashed(docs: DataFrame) -> DataFrame:
-    """``row`` (all input columns), ``words``, ``w`` (their hashes) and ``pairs`` (those of each word and the next)."""
+    """``row`` (all input columns), ``words``, ``w`` (their hashes) and ``pairs`` (those of each word and the next).
+
+    Hashes of words are odd and those of pairs even, so that they never share a bucket.
+    """
     return (
         docs.select(F.struct("*").alias("row"))
         .withColumn("words", words(F.col("row.text").cast("string")))
-        .withColumn("w", F.transform("words", lambda x: F.xxhash64(x)))
-        .withColumn("pairs", F.transform("w", lambda x, i: F.xxhash64(x, _next(F.col("w"), i))))
+        .withColumn("w", F.transform("words", lambda x: F.xxhash64(x).bitwiseOR(F.lit(1).cast("long"))))
+        .withColumn("pairs", F.transform("w", lambda x, i: F.xxhash64(x, _next(F.col("w"), i)).bitwiseAND(F.lit(-2).cast("long"))))
     )
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, the log of its share in trusted documents over its share in all documents.
 
-    ``trusted`` holds a column ``doc_id``. Counts are smoothed by one; without
-    trusted documents all ratios are zero.
+    ``trusted`` holds a column ``doc_id``. The trusted count and the one expected
+    from all documents are raised by one, so rare words say little; without trusted
+    documents all ratios are zero.
     """
     ids = trusted.select(F.col("doc_id").cast("long").alias("trusted_id")).where("trusted_id is not null").distinct()
     ids = ids.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED_MOST)
@@ -62,14 +70,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
         .agg(F.count("*").alias("raw"), F.count("trusted_id").alias("good"))
         .collect()
     )
-    raw, good = [1] * BUCKETS, [1] * BUCKETS
+    ratios = [0.0] * BUCKETS
+    share = sum(r["good"] for r in counts) / max(1, sum(r["raw"] for r in counts))
     for r in counts:
-        raw[r["bucket"]] += r["raw"]
-        good[r["bucket"]] += r["good"]
-    if sum(good) == BUCKETS:
-        return [0.0] * BUCKETS
-    base = math.log(sum(raw) / sum(good))
-    return [math.log(g / r) + base for g, r in zip(good, raw, strict=True)]
+        ratios[r["bucket"]] = math.log((r["good"] + 1) / (r["raw"] * share + 1))
+    return ratios
 
 
 def _judged(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -82,9 +87,8 @@ def _judged(docs: DataFrame, ratios: list[float]) -> DataFrame:
     step = F.lit(WINDOW).cast("long")
     total = lambda array, zero: F.aggregate(array, zero, lambda a, x: a + x)
 
-    rated = lambda grams: F.aggregate(
-        grams, F.lit(0.0), lambda a, x: a + F.get(ratio, x.bitwiseAND(BUCKETS - 1).cast("int"))
-    )
+    rated = lambda x: F.get(ratio, x.bitwiseAND(BUCKETS - 1).cast("int"))
+    window = lambda x, i: sum((_next(F.col("rates"), i, k) for k in range(1, WINDOW)), x)
 
     df = (
         _hashed(docs)
@@ -93,11 +97,10 @@ def _judged(docs: DataFrame, ratios: list[float]) -> DataFrame:
         .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
         .withColumn("lines", lines)
         .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
-        .withColumn(
-            "score",
-            (rated("w") + rated("pairs"))
-            / F.greatest(2 * F.col("n_words"), F.lit(1)),
-        )
+        .withColumn("rates", F.transform("w", rated))
+        .withColumn("score", F.aggregate("pairs", total("rates", F.lit(0.0)), lambda a, x: a + rated(x)) / F.greatest(2 * F.col("n_words"), F.lit(1)))
+        # windows that reach past the end are null, which array_min() skips
+        .withColumn("worst", F.coalesce(F.array_min(F.transform("rates", window)) / WINDOW, F.lit(0.0)))
         .withColumn(
             "grams",
             F.slice(
@@ -106,7 +109,7 @@ def _judged(docs: DataFrame, ratios: list[float]) -> DataFrame:
                 F.greatest(F.size("w") - 4, F.lit(0)),
             ),
         )
-        .drop("words", "w", "pairs", "lines")
+        .drop("words", "w", "pairs", "lines", "rates")
         # Windows with equal text lie side by side once sorted by hash and position.
         .withColumn(
             "packed",
@@ -145,7 +148,7 @@ def _judged(docs: DataFrame, ratios: list[float]) -> DataFrame:
         .withColumn("part", F.spark_partition_id())
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return df.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD))
+    return df.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD) & (F.col("worst") >= WORST_THRESHOLD))
 
 
 def measures(docs: DataFrame, trusted: DataFrame) -> DataFrame:
