@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import decontaminate, hidden_markov, html_text, line_dedup, mixing, passages, quality, simhash, url_rules, warc
+from linkgraph.llm import (
+    centroids,
+    decontaminate,
+    hidden_markov,
+    html_text,
+    line_dedup,
+    mixing,
+    passages,
+    phrases,
+    quality,
+    simhash,
+    url_rules,
+    warc,
+    word_languages,
+)
 from linkgraph.session import scratch_path
 
 
@@ -87,3 +101,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document by a hidden Markov model and by plain word shares."""
     return hidden_markov.score_documents(_table(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with its distance and the clusters' spread."""
+    return centroids.cluster(_table(spark, folder, "embeddings"))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    return word_languages.identify(_table(spark, folder, "documents"))

@@ -6,6 +6,9 @@ form feed and carriage return. Python's ``bytes.split`` uses the same rule.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +47,32 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``ids``; those with a null id stay."""
     gone = materialize(ids.select("doc_id").distinct())
     return docs.join(broadcast_if_small(gone, 500_000), "doc_id", "left_anti")
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def words_of_bytes(lengths: np.ndarray, letters: np.ndarray) -> pa.Array:
+    """Cut a run of bytes into binary words of these lengths."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(letters))])
+
+
+def numbered_words(texts: pa.Array, between: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of binary texts with A-Z lower-cased, found without a loop over them.
+
+    ``between`` marks the byte values that separate words. Returns the distinct words, the
+    number of each word in order, the place where it starts in the joined texts, and those as bytes.
+    """
+    texts = texts.fill_null(b"")
+    letters = _LOWER[np.frombuffer(b"".join(texts.to_pylist()), np.uint8)]
+    inside = ~between[letters]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begin = np.cumsum(pc.binary_length(texts).to_numpy())[:-1]
+    begin = begin[begin < len(letters)]
+    first[begin] = inside[begin]
+    starts = np.append(np.flatnonzero(first[inside]), inside.sum())
+    found = words_of_bytes(np.diff(starts), letters[inside]).dictionary_encode()
+    return found.dictionary, found.indices.to_numpy().astype(np.int64), np.flatnonzero(first), letters
