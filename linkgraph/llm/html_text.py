@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is not text to read.
-RAW = ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "canvas", "audio", "video", "select")
+RAW = ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "object", "canvas", "audio", "video", "select")
 #: Elements beside the article.
 ASIDE = {"head", "nav", "footer", "aside", "button", "menu", "dialog", "fieldset"}
 #: Elements that are part of an article, never all of it.
@@ -41,6 +41,7 @@ WHOLE = {"html", "body"} | ARTICLE
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+    "math", "mfrac", "mi", "mn", "mo", "mrow", "msqrt", "msub", "msup", "mtext",
 }
 #: Elements that an opening tag of the same group ends if left open.
 ENDS = {
@@ -50,16 +51,18 @@ ENDS = {
 #: Words in class, id or role that mark menus, notices, adverts and reader comments.
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|disclaimer|footer|masthead|menu|modal|nav|"
-    r"navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|site-?header|"
+    r"navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related(?=$|[\s]|[_-](?:articles?|content|items?|links?|news|pages?|posts?|reading|stories))|replies|respond|share|sharing|sidebar|site-?header|"
     r"social|sponsor\w*|subscribe|toolbar|widget|alert|complementary|contentinfo|search)(?:$|[\s_-])",
     re.I,
 )
 #: Names that say what a layout has or lacks, such as ``has-sidebar``.
 _LAYOUT = re.compile(r"(?<![^\s_-])(?:no|has|with|without)[_-][^\s]*", re.I)
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*(?:\"|$)|=\s*'[^']*(?:'|$)|[^>])*+)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S)
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|$)", re.I) for tag in RAW}
 _MARKED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none", re.I)
+_VALUE = re.compile(r"=\s*(?:\"[^\"]*\"?|'[^']*'?|[^\s>]+)")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=])", re.I)
+_NOT_SHOWN = re.compile(r"(?:^|\s)style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)display\s*:\s*none", re.I)
 _PUNCTUATION = ".,;:!?…。、，！？；："
 
 
@@ -149,15 +152,20 @@ def blocks(page: str) -> list[Block]:
         if _beside(tag, m[3]):
             around = (*around, number)
             current = None
-        out = out or tag in ASIDE or bool(_HIDDEN.search(m[3])) and tag not in WHOLE or tag == "header" and not any(t in ARTICLE for t, *_ in stack)
+        out = out or tag in ASIDE or _hidden(m[3]) and tag not in WHOLE or tag == "header" and not any(t in ARTICLE for t, *_ in stack)
         if tag in ARTICLE and not out:
             articles.append(around)
         stack.append((tag, number, out, around))
         links += tag == "a"
-    say(page[at:] if "<" not in page[at:] else page[at : page.index("<", at)])
+    say(page[at:])
     return _without_beside([b for b in found if b.text], articles)
 
 
+def _hidden(attributes: str) -> bool:
+    """Whether an element is never shown, by its attributes' names or its style."""
+    return bool(attributes) and bool(_HIDDEN.search(_VALUE.sub("= ", attributes)) or _NOT_SHOWN.search(attributes))
+
+
 def _beside(tag: str, attributes: str) -> bool:
     """Whether an element seems to lie beside the article."""
     if tag in WHOLE or not attributes:
@@ -200,20 +208,16 @@ def main_text(page: str | None) -> str:
     content = scores >= min(scores.std(), scores.max())
     core = [b for b, c in zip(found, content, strict=True) if c]
     core = [b for b in core if b.linked < len(b.text) / 2] or core
-    sizes: dict[int, int] = {}
-    for b in core:
-        for k, tag in zip(b.inside, b.path, strict=True):
-            if tag in ARTICLE:
-                sizes[k] = sizes.get(k, 0) + len(b.text)
+    tops = [next((k for k, tag in zip(b.inside, b.path, strict=True) if tag in ARTICLE), None) for b in core]
     most = 0.75 * sum(len(b.text) for b in core)
-    around = min((k for k, size in sizes.items() if size >= most), default=None)
-    if around is None:
-        depth = 0
-        while all(len(b.inside) > depth and b.inside[depth] == core[0].inside[depth] for b in core if len(core[0].inside) > depth) and depth < len(core[0].inside):
-            depth += 1
-        while depth and (core[0].path[depth - 1] in PARTS or core[0].path[depth - 1 :] == ("td",)):
-            depth -= 1
-        around = core[0].inside[depth - 1] if depth else None
+    if sum(len(b.text) for b, k in zip(core, tops, strict=True) if k is not None) >= most:  # articles may lie side by side
+        return " ".join(b.text for b in found if not set(tops).isdisjoint(b.inside))
+    depth = 0
+    while all(len(b.inside) > depth and b.inside[depth] == core[0].inside[depth] for b in core if len(core[0].inside) > depth) and depth < len(core[0].inside):
+        depth += 1
+    while depth and (core[0].path[depth - 1] in PARTS or core[0].path[depth - 1 :] == ("td",)):
+        depth -= 1
+    around = core[0].inside[depth - 1] if depth else None
     return " ".join(b.text for b in found if around is None or around in b.inside)
 
 
