@@ -86,7 +86,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     halves = firsts.where("halves is not null").select("h1", "h2", "first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     look = materialize(halves.join(shared, "half").select("h1", "h2", F.col("first").alias("at")).distinct())
-    near = materialize(_lines(docs).select("at", "line").join(broadcast_if_small(look, BROADCAST_LINES), "at"))
+    near = materialize(_lines(docs).select("at", "line").join(broadcast_if_small(look, BROADCAST_LINES), "at").dropDuplicates(["at"]))
 
     entries = _variants(near)
     keys = entries.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("key")

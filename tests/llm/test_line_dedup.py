@@ -45,3 +45,10 @@ def test_empty_table_and_repeated_rows(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b")], "doc_id long, text string")
     assert sorted((r["doc_id"] or 0, r["text"]) for r in drop_repeated_lines(rows).collect()) == [(0, ""), (1, "a b"), (1, "a b")]
+
+
+def test_a_repeated_row_does_not_hide_near_repeats(spark):
+    line = "one two three four five six seven eight nine ten"
+    rows = [(1, line), (1, line), (2, line.replace("five", "fifth"))]  # made up
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["text"]) for r in got.collect()) == [(1, line), (1, line), (2, "")]
