@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import links as L
 from ..operators import graph as G
+from ..operators import related as RP
 from ..operators import wikitext as W
 from ..session import checkpoint_dir, materialize, scratch_path
 from ..sinks import text as S
@@ -302,3 +303,8 @@ def dropped_records(spark: SparkSession, folder: str) -> DataFrame:
 def link_text_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages each link text leads to, and how often, to recognise page names in other text."""
     return W.link_texts(W.filter_links(T.dump_tokens(spark, folder)))
+
+
+def related_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every vertex, the pages most often linked together with it, as further reading."""
+    return RP.related_pages(T.dump_edges(spark, folder), k)

@@ -198,3 +198,14 @@ phrases AS (SELECT page, lower(trim(regexp_replace(text, '[ \t\n\x0B\f\r_]+', '
 SELECT phrase, page, count(*) AS links, count(*) / sum(count(*)) OVER (PARTITION BY phrase) AS share
 FROM phrases WHERE phrase <> '' GROUP BY phrase, page
 """
+
+RELATED_PAGES_SQL = EXTRACTION_CTES + """
+, links AS (SELECT DISTINCT dst AS page, src AS by FROM edges WHERE src <> dst AND dst IN (SELECT src FROM edges)),
+sizes AS (SELECT page, count(*) AS n FROM links GROUP BY page),
+shared AS (SELECT a.page AS page, b.page AS related, count(*) AS shared
+           FROM links a JOIN links b ON a.by = b.by AND a.page <> b.page GROUP BY a.page, b.page),
+scored AS (SELECT s.*, s.shared / (x.n + y.n - s.shared) AS score
+           FROM shared s JOIN sizes x ON x.page = s.page JOIN sizes y ON y.page = s.related),
+placed AS (SELECT *, row_number() OVER (PARTITION BY page ORDER BY score DESC, shared DESC, related) AS position FROM scored)
+SELECT page, position, related, shared, score FROM placed WHERE position <= 10
+"""
