@@ -11,7 +11,7 @@ Entities stay XML-escaped throughout: ``&amp;`` or ``&quot;`` in a token reject
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import links as L
@@ -51,6 +51,36 @@ def parse_pages(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return page_fields(records, keep).filter(F.col("title") != "")
 
 
+def _decoded(text: Column) -> Column:
+    """XML-escaped text with its entities decoded once."""
+    for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")):
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text
+
+
+def page_revisions(records: DataFrame) -> DataFrame:
+    """Every dump record as a revision: ``dump_file, page_id, ns, title, rev_id, rev_ts, text, reason``.
+
+    ``reason`` names the first field that is missing or unreadable, else it is null. Title and text
+    have their entities decoded; a record without a text element has an empty text.
+    """
+    first = lambda text, tag: F.regexp_extract(text, rf"(?s)<{tag}>(.*?)</{tag}>", 1)
+    whole = lambda text, kind: F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(kind))
+    revision = F.when(F.instr("record", "<revision>") > 0, F.expr("substring(record, instr(record, '<revision>'))")).otherwise("")
+    time = first(revision, "timestamp")
+    fields = {
+        "page_id": whole(first(F.col("record"), "id"), "bigint"),
+        "ns": whole(first(F.col("record"), "ns"), "int"),
+        "title": F.when(F.col("title") != "", _decoded(F.col("title"))),
+        "rev_id": whole(first(revision, "id"), "bigint"),
+        "rev_ts": F.when(time.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"), time.try_cast("timestamp")),
+    }
+    rows = page_fields(records, ("dump_file", "record"))
+    parsed = rows.select("dump_file", *(c.alias(name) for name, c in fields.items()), _decoded(F.col("body")).alias("text"))
+    reason = F.coalesce(*(F.when(F.col(name).isNull(), F.lit(name)) for name in fields))
+    return parsed.withColumn("reason", reason)
+
+
 def filter_articles(pages: DataFrame) -> DataFrame:
     """Keep pages whose title holds no ``:`` (drops namespaces and colon titles alike)."""
     return pages.filter(~F.col("title").contains(":"))

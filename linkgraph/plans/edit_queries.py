@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ..operators import edits as E
 from ..operators import graph as G
 from ..operators import rank as R
+from ..operators import wikitext as W
 from ..session import materialize, scratch_path
+from ..sinks.page_store import PageStore, event_revisions
 from . import tables as T
 
 
@@ -25,19 +27,31 @@ def dedupe_page_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_page_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest revision of every page: the last day's events are merged into the table stored before.
-
-    The merge updates, inserts and deletes by page; deleted pages stay as hidden tombstones.
-    """
+    """Latest revision of every page: the last day's events are merged into the pages stored before."""
     events = T.page_edits(spark, folder)
     last_day = F.lit(events.agg(F.max("received_ts") - F.expr("interval 1 day")).first()[0]).cast("timestamp")
     old = F.coalesce(F.col("received_ts") <= last_day, F.lit(True))
-    stored = E.empty_revision_table(spark)
+    store = PageStore(spark, scratch_path(spark, "current-revisions"))
     for part in (old, ~old):
-        path = scratch_path(spark, "current-revisions")
-        E.merge_revisions(stored, E.dedupe(events.filter(part))).write.parquet(path)
-        stored = spark.read.parquet(path)
-    return E.visible_revisions(stored)
+        store.merge(event_revisions(events.filter(part)))
+    return store.pages()
+
+
+def load_dump(store: PageStore, records: DataFrame, rejected_path: str) -> None:
+    """Store the pages of dump records; those that can't be stored go to ``rejected_path`` with the reason."""
+    pages = materialize(W.page_revisions(records))
+    pages.where("reason is not null").write.parquet(rejected_path)
+    revisions = pages.where("reason is null").withColumns({"deleted": F.lit(False), "received_ts": F.lit(None).cast("timestamp")})
+    store.merge(revisions)
+
+
+def refresh_page_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the dump into a page store, then merge the edit stream into it: every page's current text."""
+    base = scratch_path(spark, "page-store")
+    store = PageStore(spark, f"{base}/pages")
+    load_dump(store, T.dump_records(spark, folder), f"{base}/rejected")
+    store.merge(event_revisions(T.page_edits(spark, folder)))
+    return store.pages()
 
 
 def edit_link_graph(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,3 +125,29 @@ SELECT page_id, count(*) AS events, count(*) FILTER (WHERE action = 'delete') AS
        min(rev_ts) AS first_ts, max(rev_ts) AS last_ts, count(DISTINCT title) AS titles
 FROM ev GROUP BY page_id
 """
+
+_DECODED = "replace(replace(replace(replace({}, '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&amp;', '&')"
+
+REFRESH_PAGE_STORE_SQL = EXTRACTION_CTES + r"""
+, ev AS (SELECT * FROM page_edits QUALIFY row_number() OVER (PARTITION BY edit_id ORDER BY received_ts, rev_id) = 1),
+fields AS (
+    SELECT record, CASE WHEN contains(record, '<revision>') THEN substring(record, strpos(record, '<revision>')) ELSE '' END AS revision,
+           regexp_extract(record, '(?s)<title>(.*?)</title>', 1) AS title,
+           CASE WHEN strpos(record, '<text') = 0 OR ends_with(regexp_extract(record, '(?s)<text([^>]*)>', 1), '/') THEN ''
+                ELSE regexp_extract(record, '(?s)<text[^>]*>(.*?)</text', 1) END AS body
+    FROM records
+),
+stored AS (
+    SELECT try_cast(regexp_extract(record, '(?s)<id>(.*?)</id>', 1) AS BIGINT) AS page_id,
+           try_cast(regexp_extract(record, '(?s)<ns>(.*?)</ns>', 1) AS INTEGER) AS ns, """ + _DECODED.format("title") + r""" AS title,
+           try_cast(regexp_extract(revision, '(?s)<id>(.*?)</id>', 1) AS BIGINT) AS rev_id,
+           try_cast(replace(regexp_extract(revision, '(?s)<timestamp>(.*?)</timestamp>', 1), 'Z', '') AS TIMESTAMP) AS rev_ts, """ + _DECODED.format("body") + r""" AS text
+    FROM fields WHERE title <> ''
+),
+all_rows AS (
+    SELECT *, 'dump' AS action FROM stored WHERE page_id + ns + rev_id IS NOT NULL AND rev_ts IS NOT NULL
+    UNION ALL SELECT page_id, ns, title, rev_id, CAST(rev_ts AS TIMESTAMP), text, action FROM ev
+),
+latest AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY rev_ts DESC, rev_id DESC) AS k FROM all_rows)
+SELECT page_id, ns, title, rev_id, rev_ts, text FROM latest WHERE k = 1 AND action <> 'delete'
+"""

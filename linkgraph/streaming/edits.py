@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import edits as E
 from ..operators import rank as R
+from ..sinks.page_store import PageStore, event_revisions
 from .versioned import BatchLog, VersionedTable
 
 
@@ -45,26 +46,25 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) ->
 
 # -- current revisions ---------------------------------------------------------
 
-def revisions_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, E.empty_revision_table)
+def revisions_table(spark: SparkSession, path: str) -> PageStore:
+    return PageStore(spark, path)
 
 
 def start_current_revisions(
     stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Upsert every micro-batch into the stored current-revision table."""
-    spark = stream.sparkSession
-    table = revisions_table(spark, table_path)
+    """Merge every micro-batch into a page store, which writes only the buckets of pages that change."""
+    store = revisions_table(stream.sparkSession, table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.apply_batch(batch_id, lambda stored: E.merge_revisions(stored, batch))
+        store.merge(event_revisions(batch))
 
     return _start(stream, handle, checkpoint, trigger)
 
 
 def current_revisions(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-revision view of the stored table."""
-    return E.visible_revisions(revisions_table(spark, table_path).read())
+    """The current pages of the store."""
+    return revisions_table(spark, table_path).pages()
 
 
 # -- article link graph ------------------------------------------------------------
