@@ -202,15 +202,16 @@ def pieces_from_chunks(
 
 
 def file_name(rows: DataFrame) -> Column:
-    """Name of the dump file that text rows were read from.
+    """Name of the dump file that text rows were read from, always as text.
 
-    A dump stored as a folder ``dump_file=NAME`` of part files has the name as a
-    column. Otherwise it is the file's own name, which Spark reports percent-encoded.
+    A dump stored as a folder ``dump_file=NAME`` of part files has that name. Otherwise it is
+    the file's own name. Spark reports paths percent-encoded, and writes such folders so too; its
+    own partition column would turn a name like ``007`` into a number.
     """
-    if "dump_file" in rows.columns:
-        return F.col("dump_file").cast("string")
-    encoded = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    decoded = lambda text: F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    path = F.col("_metadata.file_path")
+    folder = F.regexp_extract(path, r"/dump_file=([^/]*)/[^/]*$", 1)
+    return F.when(folder != "", decoded(decoded(folder))).otherwise(decoded(F.regexp_extract(path, r"([^/]*)$", 1)))
 
 
 def records_from_chunks(

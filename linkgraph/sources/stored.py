@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A rank field: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent.
-RANK_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction), optional exponent, and nothing after it, not even a line terminator.
+RANK_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _split_rest(rest: Column) -> Column:
@@ -73,7 +73,7 @@ def state_from_lines(lines: DataFrame) -> DataFrame:
     ok = F.col("has_tab") & (F.col("page") != "") & F.col("rank_text").rlike(RANK_NUMBER)
     return p.filter(ok).select(
         "page",
-        F.col("rank_text").cast("double").alias("rank"),
+        F.col("rank_text").try_cast("double").alias("rank"),
         F.when(F.col("links_text").isNotNull(), _split_rest(F.col("links_text"))).alias("outlinks"),
     )
 

@@ -161,3 +161,18 @@ def test_jobs_write_state_and_quarantine(spark, tmp_out):
     assert got["A"] == pytest.approx(0.85 * 0.5 + 0.075)
     assert got["B"] == pytest.approx(0.85 * 0.5 * 2 / 3 + 0.075)
     assert sorted(r.value.split("\t")[0] for r in spark.read.text(f"{tmp_out}/run1").collect()) == ["A", "B"]
+
+
+def test_dump_names_stay_text(spark, tmp_out):
+    names = ["007", "1e3", "2026-06-01", "a+b c:d%41.xml", "true"]  # made up
+    rows = [(name, f"<page>{name}</page>") for name in names]
+    spark.createDataFrame(rows, "dump_file string, value string").write.partitionBy("dump_file").text(f"{tmp_out}/dumps")
+    got = D.read_tagged_records(spark, f"{tmp_out}/dumps")
+    assert sorted(map(tuple, got.collect())) == sorted(rows)
+
+
+def test_ranks_followed_by_a_line_terminator_are_no_numbers(spark):
+    lines = [(f"P\t0.5{end}\tA B",) for end in ("", "\r", "\x85", "\u2028", " ")]  # made up
+    got = ST.state_from_lines(spark.createDataFrame(lines, "line string")).collect()
+    assert [r["rank"] for r in got] == [0.5]
+    assert ST.state_issues(spark.createDataFrame(lines, "line string")).where("reason = 'bad_rank'").count() == 4
