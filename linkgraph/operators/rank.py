@@ -64,7 +64,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _materialize_keyed(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def materialize_keyed(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Checkpoint ``df`` hash-partitioned on ``key``, keeping that partitioning known."""
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -73,7 +73,7 @@ def _materialize_keyed(df: DataFrame, key: str, partitions: int | None = None) -
         return df.repartition(partitions, key).checkpoint(eager=True)
 
 
-def _materialize_round(df: DataFrame) -> DataFrame:
+def materialize_round(df: DataFrame) -> DataFrame:
     """Checkpoint a round's ranks; they inherit the vertices' partitioning (no shuffle)."""
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -120,7 +120,7 @@ def _weights(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
         .join(degrees.withColumnRenamed("page", "src"), "src")
         .select("src", "dst", (F.col("m") / F.col("deg")).alias("w"))
     )
-    return _materialize_keyed(_materialize(weights), "src")
+    return materialize_keyed(_materialize(weights), "src")
 
 
 def prepare_from_edges(edges: DataFrame) -> PreparedGraph:
@@ -133,7 +133,7 @@ def prepare_from_edges(edges: DataFrame) -> PreparedGraph:
     plain = _materialize(
         pairs.groupBy(F.col("src").alias("page")).agg(F.sum("m").cast("bigint").alias("deg"))
     )
-    degrees = _materialize_keyed(plain, "page")
+    degrees = materialize_keyed(plain, "page")
     n = degrees.count()
     return PreparedGraph(
         vertices=degrees.select("page"), weights=_weights(pairs, plain), n=n,
@@ -153,7 +153,7 @@ def prepare_from_state(state: DataFrame) -> PreparedGraph:
     plain = _materialize(
         state.select("page", F.coalesce(F.size("outlinks"), F.lit(0)).cast("bigint").alias("deg"))
     )
-    degrees = _materialize_keyed(plain, "page")
+    degrees = materialize_keyed(plain, "page")
     n = degrees.count()
     return PreparedGraph(
         vertices=degrees.select("page"),
@@ -214,14 +214,14 @@ def iterate(
     """
     wanted = set(snapshots) if snapshots is not None else {iterations}
     if start is not None:
-        ranks = _materialize_keyed(start.select("page", "rank"), "page")
+        ranks = materialize_keyed(start.select("page", "rank"), "page")
     else:
-        ranks = _materialize_round(initial_ranks(graph))
+        ranks = materialize_round(initial_ranks(graph))
     out: dict[int, DataFrame] = {}
     if 0 in wanted:
         out[0] = ranks
     for k in range(1, iterations + 1):
-        ranks = _materialize_round(rank_step(ranks, graph, damping))
+        ranks = materialize_round(rank_step(ranks, graph, damping))
         if k in wanted:
             out[k] = ranks
     return out
@@ -238,14 +238,14 @@ def iterate_with_restart(
     ``restart`` holds ``page, weight``, one row per page; vertices without a row weigh 0.
     Ranks start at the weights.
     """
-    weights = _materialize_keyed(
+    weights = materialize_keyed(
         graph.vertices.join(restart, "page", "left").select("page", F.coalesce("weight", F.lit(0.0)).alias("weight")), "page"
     )
     ranks = weights.select("page", F.col("weight").alias("rank"))
     for _ in range(iterations):
         incoming = incoming_rank(rank_contributions(ranks, graph.weights))
         rank = F.lit(damping) * F.coalesce("incoming", F.lit(0.0)) + F.lit(1.0 - damping) * F.col("weight")
-        ranks = _materialize_round(weights.join(incoming, "page", "left").select("page", rank.alias("rank")))
+        ranks = materialize_round(weights.join(incoming, "page", "left").select("page", rank.alias("rank")))
     return weights.join(ranks, "page")
 
 
@@ -269,9 +269,9 @@ def iterate_to_fixed_point(
     Raises ``RuntimeError`` if ranks still move after ``max_iterations`` rounds.
     """
     floor = floor_factor / graph.n if graph.n else 0.0
-    ranks = _materialize_round(initial_ranks(graph))
+    ranks = materialize_round(initial_ranks(graph))
     for k in range(1, max_iterations + 1):
-        nxt = _materialize_round(rank_step(ranks, graph, damping))
+        nxt = materialize_round(rank_step(ranks, graph, damping))
         if k % check_every == 0 or k == max_iterations:
             scale = F.greatest(F.col("rank"), F.lit(floor))
             delta = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import edits as E
 from ..operators import graph as G
 from ..operators import rank as R
+from ..operators import rank_update as RU
 from ..operators import wikitext as W
 from ..session import materialize, scratch_path
 from ..sinks.page_store import PageStore, event_revisions
@@ -106,3 +107,14 @@ def rank_by_edit_interest(spark: SparkSession, folder: str) -> DataFrame:
     counts = materialize(events.groupBy("page").agg(F.count("*").alias("events")).join(graph.vertices, "page", "left_semi"))
     total = counts.agg(F.sum("events")).first()[0] or 1
     return R.iterate_with_restart(graph, counts.select("page", (F.col("events") / total).alias("weight")))
+
+
+def update_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the dump graph once, then bring the stored ranks up to date with the edits: ``page, old_rank, new_rank``."""
+    path = scratch_path(spark, "rank-scores")
+    shares = R.materialize_keyed(RU.link_shares(G.build_adjacency(T.dump_edges(spark, folder))), "page")
+    RU.rank_scores(shares).write.parquet(path)
+    stored = spark.read.parquet(path)
+    new = RU.update_scores(stored, shares, materialize(E.graph_changes(_events(spark, folder))))
+    before = RU.ranks(stored, shares).withColumnRenamed("rank", "old_rank")
+    return before.join(RU.ranks(*new).withColumnRenamed("rank", "new_rank"), "page", "full")
