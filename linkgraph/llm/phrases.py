@@ -5,7 +5,9 @@ path from the start spells a sequence, and each state holds how often a sequence
 there, so a sequence's count as a prefix is the sum over the states it leads to. Every
 task turns its shard of texts into such automata, cut by the prefixes they start with.
 The automata of one range of prefixes are united by adding up their weights, and only
-sequences that are frequent overall leave that step. Looking up the parts of a
+sequences that are frequent overall leave that step. Single words and pairs are counted
+first: a longer sequence can only be frequent if all pairs in it are, so the others
+needn't be moved. Looking up the parts of a
 phrase is a composition of the parts with the automaton of all frequent sequences.
 
 Automata are stored level by level as arrays, so texts are handled without a loop over words.
@@ -22,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ from linkgraph.session import materialize
 
 LONGEST = 4
 #: Bytes of text that a task turns into automata at a time.
-SHARD = 24 << 20
+SHARD = 16 << 20
 #: Bytes of text whose sequences share one range of prefixes.
 RANGE = 16 << 20
 #: Rows of counts and of requests in one lookup.
@@ -38,6 +41,9 @@ LOOKUP = 400_000
 #: Requests for a single word are dealt to this many lookups, since common words start or end many phrases.
 SPREAD = 8
 
+#: Bits of the table that tells tasks which pairs may be frequent; if it fills up, more sequences are moved.
+PAIR_BITS = 26
+
 _KINDS = np.zeros(256, np.uint8)  # 1: between words, 2: between pieces
 _KINDS[[0x20, 0x09]] = 1
 _KINDS[np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)] = 2
@@ -84,7 +90,7 @@ def read_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     new_piece = np.append(_KINDS[letters] == 2, False)
     new_piece[np.cumsum(pc.binary_length(texts.fill_null(b"")).to_numpy())] = True
     piece, numbers = np.cumsum(new_piece)[places], numbers + 1
-    rows = np.zeros((len(numbers), LONGEST), np.int64)
+    rows = np.zeros((len(numbers), LONGEST), np.int32)
     for k in range(min(LONGEST, len(numbers))):
         n = len(numbers) - k
         rows[:n, k] = np.where(piece[k:] == piece[:n], numbers[k:], 0)
@@ -95,7 +101,7 @@ def build(words: pa.Array, rows: np.ndarray, weights: np.ndarray) -> Automaton:
     """The automaton of sequences given as rows of word numbers, level by level in sorted order."""
     used = np.unique(rows) if rows.size < len(words) else np.flatnonzero(np.bincount(rows.ravel(), minlength=len(words) + 1))
     used = used[used > 0]
-    rows = np.where(rows > 0, np.searchsorted(used, rows) + 1, 0)
+    rows = np.where(rows > 0, np.searchsorted(used, rows) + 1, 0).astype(np.int32)
     levels, state = [], np.zeros(len(rows), np.int64)
     for k in range(rows.shape[1]):
         there = rows[:, k] > 0
@@ -148,18 +154,23 @@ def pack(automaton: Automaton) -> bytes:
     """An automaton in few bytes; the states that arcs leave are kept as differences."""
     words = automaton.words
     levels = [(_narrow(np.diff(p, prepend=0)), _narrow(w), _narrow(e)) for p, w, e in automaton.levels]
-    return pickle.dumps((_narrow(pc.binary_length(words).to_numpy()), b"".join(words.to_pylist()), levels), protocol=5)
+    whole = pickle.dumps((_narrow(pc.binary_length(words).to_numpy()), b"".join(words.to_pylist()), levels), protocol=5)
+    return zstandard.compress(whole, 1)
 
 
 def unpack(packed: bytes) -> Automaton:
-    lengths, letters, levels = pickle.loads(packed)
+    lengths, letters, levels = pickle.loads(zstandard.decompress(packed))
     wide = [(np.cumsum(p, dtype=np.int64), w.astype(np.int64), e.astype(np.int64)) for p, w, e in levels]
     return Automaton(words_of_bytes(lengths, np.frombuffer(letters, np.uint8)), wide)
 
 
-def _by_range(words: pa.Array, rows: np.ndarray, depth: int, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
+def _hashes(words: pa.Array) -> np.ndarray:
+    """Spark's ``xxhash64`` of each word."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist(), repeat(42)), np.uint64, len(words))
+
+
+def _by_range(hashes: np.ndarray, rows: np.ndarray, depth: int, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
     """Sequences cut to ``depth`` words, grouped by the hash of all but the last of them."""
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist(), repeat(0)), np.uint64, len(words))
     key = np.zeros(len(rows), np.uint64)
     for k in range(depth - 1):
         key = (key ^ hashes[rows[:, k] - 1]) * np.uint64(0x9E3779B97F4A7C15)
@@ -171,8 +182,37 @@ def _by_range(words: pa.Array, rows: np.ndarray, depth: int, ranges: int) -> Ite
             yield int(place[part[0]]), rows[part, :depth]
 
 
-def _count_shard(ranges: int):
-    """Automata of one shard: sequences of up to two words, and of three or four, by language and range."""
+def _pair_slot(lang: Column, first: Column, second: Column) -> Column:
+    """Place of a pair of words in the table of ``2 ** PAIR_BITS`` bits."""
+    mixed = F.shiftleft(F.xxhash64(first), 1).bitwiseXOR(F.xxhash64(second)).bitwiseXOR(F.shiftleft(F.xxhash64(lang), 2))
+    return F.shiftrightunsigned(mixed, 64 - PAIR_BITS)
+
+
+def frequent_pairs(counts: DataFrame) -> np.ndarray:
+    """The table of bits for all pairs in ``counts``; its size is fixed."""
+    words = F.split("phrase", " ")
+    slots = counts.where("words = 2").select(_pair_slot(F.col("lang"), words[0], words[1]).alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    parts = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(1 << PAIR_BITS - 6, np.int64)
+    table[parts["at"].to_numpy(np.int64)] = parts["bits"].to_numpy(np.int64)
+    return table.view(np.uint64)
+
+
+def _with_frequent_pairs(rows: np.ndarray, lang: str, hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Sequences of three or more words, cut before the first pair that isn't frequent."""
+    own = np.uint64(xxhash.xxh64_intdigest(lang.encode(), 42)) << np.uint64(2)
+    slot = ((hashes[rows[:, 0] - 1] << np.uint64(1)) ^ hashes[rows[:, 1] - 1] ^ own) >> np.uint64(64 - PAIR_BITS)
+    pair = (rows[:, 1] > 0) & ((table[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0)
+    later = np.append(pair, [False, False])
+    kept = np.flatnonzero(pair & later[1:-1] & (rows[:, 2] > 0))
+    some = rows[kept]
+    some[~later[kept + 2], 3] = 0
+    return some
+
+
+def _count_shard(depth: int, ranges: int, pairs=None):
+    """Automata of one shard by language and range: of one or two words, or of three or four if ``pairs`` is given."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held, size = [], 0
@@ -192,19 +232,20 @@ def _count_shard(ranges: int):
             for lang in pc.unique(table.column(0)).to_pylist():
                 texts = table.filter(pc.equal(table.column(0), lang)).column(1).combine_chunks()
                 words, rows = read_texts(texts)
-                for depth, some in ((2, rows), (4, rows[rows[:, 2] > 0])):
-                    for place, part in _by_range(words, some, depth, ranges):
-                        packed = pack(build(words, part, np.ones(len(part), np.int64)))
-                        yield pa.RecordBatch.from_pydict({"lang": [lang], "depth": pa.array([depth], pa.int32()), "place": [place], "counts": [packed]})
+                hashes = _hashes(words)
+                if pairs is not None:
+                    rows = _with_frequent_pairs(rows, lang, hashes, pairs.value)
+                for place, part in _by_range(hashes, rows, depth, ranges):
+                    packed = pack(build(words, part, np.ones(len(part), np.int64)))
+                    yield pa.RecordBatch.from_pydict({"lang": [lang], "place": [place], "counts": [packed]})
 
     return count
 
 
-def _unite_range(least: int):
+def _unite_range(depth: int, least: int):
     """All frequent sequences of a range, and (as a null phrase) how many words it holds."""
 
     def united(key: tuple, table: pa.Table) -> pa.Table:
-        depth = key[1].as_py()
         counts = unite([unpack(x) for x in table.column("counts").to_pylist()])
         sums = counts.prefix_sums()
         phrases, lengths, numbers = [pa.array([], pa.binary())], [], []
@@ -229,9 +270,15 @@ def count_sequences(texts: DataFrame, least: int) -> DataFrame:
 
     ``texts`` holds ``lang`` and a binary ``text``. Rows with a null phrase add up to a language's words.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = texts.mapInArrow(_count_shard(size // RANGE + 1), "lang string, depth int, place long, counts binary")
-    return materialize(parts.groupBy("lang", "depth", "place").applyInArrow(_unite_range(least), "lang string, phrase string, words int, n long"))
+    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE + 1
+
+    def count(depth: int, pairs=None) -> DataFrame:
+        parts = texts.mapInArrow(_count_shard(depth, ranges, pairs), "lang string, place long, counts binary")
+        grouped = parts.groupBy("lang", "place")
+        return materialize(grouped.applyInArrow(_unite_range(depth, least), "lang string, phrase string, words int, n long"))
+
+    short = count(2)
+    return short.unionByName(count(LONGEST, texts.sparkSession.sparkContext.broadcast(frequent_pairs(short))))
 
 
 def _sequences(phrases: pa.ChunkedArray | pa.Array) -> tuple[pa.Array, np.ndarray]:
