@@ -10,8 +10,7 @@ Spark's own expressions and runs next to the scan, without a shuffle of texts.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +49,7 @@ def _hashed(docs: DataFrame) -> DataFrame:
     )
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """For each bucket, the log of its share in trusted documents over its share in all documents.
 
     ``trusted`` holds a column ``doc_id``. The trusted count and the one expected
@@ -68,18 +67,18 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
         .where("gram is not null")
         .groupBy(F.col("gram").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket"))
         .agg(F.count("*").alias("raw"), F.count("trusted_id").alias("good"))
-        .collect()
+        .toArrow()
     )
-    ratios = [0.0] * BUCKETS
-    share = sum(r["good"] for r in counts) / max(1, sum(r["raw"] for r in counts))
-    for r in counts:
-        ratios[r["bucket"]] = math.log((r["good"] + 1) / (r["raw"] * share + 1))
+    bucket, raw, good = (counts[c].to_numpy() for c in ("bucket", "raw", "good"))
+    ratios = np.zeros(BUCKETS)
+    ratios[bucket] = np.log((good + 1) / (raw * (good.sum() / max(1, raw.sum())) + 1))
     return ratios
 
 
-def _judged(docs: DataFrame, ratios: list[float]) -> DataFrame:
+def _judged(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     """``row`` with its measures and ``kept``."""
-    ratio = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")  # folded to a constant
+    packed = np.char.mod("%d", np.rint(ratios * 10_000)).tolist()
+    ratio = F.split(F.lit(",".join(packed)), ",").cast("array<int>")  # folded to a constant
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(BLANKS))) > 0)
     place = F.lit((1 << _POSITION_BITS) - 1).cast("long")
@@ -87,7 +86,7 @@ def _judged(docs: DataFrame, ratios: list[float]) -> DataFrame:
     step = F.lit(WINDOW).cast("long")
     total = lambda array, zero: F.aggregate(array, zero, lambda a, x: a + x)
 
-    rated = lambda x: F.get(ratio, x.bitwiseAND(BUCKETS - 1).cast("int"))
+    rated = lambda x: F.get(ratio, x.bitwiseAND(BUCKETS - 1).cast("int")) / 10_000
     window = lambda x, i: sum((_next(F.col("rates"), i, k) for k in range(1, WINDOW)), x)
 
     df = (
