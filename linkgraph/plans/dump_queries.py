@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import links as L
 from ..operators import graph as G
+from ..operators import reach as RE
 from ..operators import related as RP
 from ..operators import wikitext as W
 from ..session import checkpoint_dir, materialize, scratch_path
@@ -308,3 +309,8 @@ def link_text_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 def related_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """For every vertex, the pages most often linked together with it, as further reading."""
     return RP.related_pages(T.dump_edges(spark, folder), k)
+
+
+def pages_within_clicks(spark: SparkSession, folder: str, clicks: int = 5) -> DataFrame:
+    """Estimated number of pages that a reader can reach from every vertex within one to five clicks."""
+    return RE.pages_within_clicks(materialize(T.dump_edges(spark, folder)), clicks)
