@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ..functions import links as L
 from ..operators import graph as G
+from ..operators import hubs as H
 from ..operators import reach as RE
+from ..operators import regions as RG
 from ..operators import related as RP
 from ..operators import wikitext as W
 from ..session import checkpoint_dir, materialize, scratch_path
@@ -314,3 +316,13 @@ def related_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 def pages_within_clicks(spark: SparkSession, folder: str, clicks: int = 5) -> DataFrame:
     """Estimated number of pages that a reader can reach from every vertex within one to five clicks."""
     return RE.pages_within_clicks(materialize(T.dump_edges(spark, folder)), clicks)
+
+
+def navigation_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which vertices readers can reach from the graph's core by following links, and from which they can get back."""
+    return RG.navigation_regions(T.dump_edges(spark, folder))
+
+
+def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vertex's score as an authority, which good overviews link to, and as such an overview."""
+    return H.hubs_and_authorities(T.dump_edges(spark, folder))

@@ -209,3 +209,35 @@ scored AS (SELECT s.*, s.shared / (x.n + y.n - s.shared) AS score
 placed AS (SELECT *, row_number() OVER (PARTITION BY page ORDER BY score DESC, shared DESC, related) AS position FROM scored)
 SELECT page, position, related, shared, score FROM placed WHERE position <= 10
 """
+
+NAVIGATION_REGIONS_SQL = EXTRACTION_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+known AS MATERIALIZED (SELECT DISTINCT src, dst FROM edges WHERE dst IN (SELECT src FROM edges)),
+reach AS (SELECT DISTINCT src AS a, src AS b FROM edges UNION SELECT r.a, k.dst FROM reach r JOIN known k ON k.src = r.b),
+parts AS (SELECT x.a AS page, min(x.b) AS part FROM reach x JOIN reach y ON x.a = y.b AND x.b = y.a GROUP BY x.a),
+sizes AS (SELECT part, count(*) AS pages FROM parts GROUP BY part),
+core AS (SELECT part FROM sizes ORDER BY pages DESC, part LIMIT 1)
+SELECT page, part, pages,
+       CASE WHEN part = (FROM core) THEN 'core'
+            WHEN page IN (SELECT a FROM reach WHERE b = (FROM core)) THEN 'in'
+            WHEN page IN (SELECT b FROM reach WHERE a = (FROM core)) THEN 'out' ELSE 'apart' END AS region
+FROM parts JOIN sizes USING (part)
+"""
+
+
+def _hub_rounds(rounds: int) -> str:
+    """CTEs ``a1, h1`` ... with every vertex's scores after each round."""
+    step = """,
+{new} AS MATERIALIZED (
+    SELECT page, coalesce(s / nullif(sqrt(sum(s * s) OVER ()), 0), 0) AS score
+    FROM (SELECT v.page, coalesce(sum(o.score), 0) AS s
+          FROM h0 v LEFT JOIN edges e ON e.{to} = v.page LEFT JOIN {old} o ON o.page = e.{end} GROUP BY v.page))"""
+    return "".join(
+        step.format(new=f"a{k}", old=f"h{k - 1}", to="dst", end="src") + step.format(new=f"h{k}", old=f"a{k}", to="src", end="dst")
+        for k in range(1, rounds + 1)
+    )
+
+
+HUBS_AND_AUTHORITIES_SQL = EXTRACTION_CTES + """,
+h0 AS (SELECT DISTINCT src AS page, 1.0e0 AS score FROM edges)""" + _hub_rounds(8) + """
+SELECT page, a8.score AS authority, h8.score AS hub FROM a8 JOIN h8 USING (page)
+"""
