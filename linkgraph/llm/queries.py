@@ -86,11 +86,9 @@ URL_RULES = [
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on the address of every page; pages whose id is labelled bad or toxic teach the mined rules."""
-    pages, labels = _table(spark, folder, "pages"), _table(spark, folder, "labels")
-    bad = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    labelled = pages.select("page_id", "url").join(bad, F.col("page_id") == F.col("doc_id"))
-    return url_rules.judge_urls(pages, labelled, URL_RULES)
+    """Verdict on the address of every page; more rules are mined from the pages that the given ones allow or block."""
+    pages = _table(spark, folder, "pages")
+    return url_rules.judge_urls(pages, url_rules.decided_by_rules(pages, URL_RULES), URL_RULES)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,11 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(_BAD))).select(F.col("antecedent").alias("parts"))
     single = model.freqItemsets.where("size(items) = 1").select(F.col("items")[0].alias("part"), "freq")
     filed = rules.select("parts", F.explode("parts").alias("part")).join(single, "part")
-    return filed.groupBy("parts").agg(F.min_by("part", "freq").alias("rarest"))
+    filed = materialize(filed.groupBy("parts").agg(F.min_by("part", "freq").alias("rarest")))
+    # a rule with all parts of another one matches nothing more
+    wide = filed.select("parts", F.explode("parts").alias("part")).join(filed.toDF("fewer", "rarest"), F.col("part") == F.col("rarest"))
+    needless = wide.where((F.size("fewer") < F.size("parts")) & (F.size(F.array_except("fewer", "parts")) == 0)).select("parts")
+    return filed.join(needless, "parts", "left_anti")
 
 
 def matching_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -79,6 +83,13 @@ def _given_rule(rules: list[tuple[str, str, str]], host: Column, path: Column) -
     return found
 
 
+def decided_by_rules(pages: DataFrame, given: list[tuple[str, str, str]]) -> DataFrame:
+    """``url`` and ``bad`` of the pages that a given rule allows or blocks, to learn what blocked addresses have in common."""
+    url = F.col("url").cast("string")
+    rule = _given_rule(given, host_of(url), path_of(url))
+    return pages.select(url.alias("url"), (rule["verdict"] == "block").alias("bad")).where("bad is not null")
+
+
 def judge_urls(pages: DataFrame, labelled: DataFrame, given: list[tuple[str, str, str]]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) of every page.
 

@@ -12,6 +12,7 @@ frame: to a Zstandard reader it is nothing, to Spark it is where a record ends.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import struct
 from collections.abc import Iterator
@@ -58,19 +59,27 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
 
 
 def parse_record(data: bytes) -> dict:
-    """Fields of a record that ``record`` made; ``payload`` is null for revisits."""
+    """Fields of a record that ``record`` made.
+
+    Length and digest of a response are those of the payload found; a revisit has no payload (null), so they
+    are those that it declares.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
     block = rest[: int(fields[b"Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     number = lambda field: int(m[1]) if (m := _NAME.search(fields.get(field, b""))) and m[1] else None
     kind = fields[b"WARC-Type"].decode()
+    if kind == "response":
+        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest())
+    else:
+        size, digest = int(http.rpartition(b"Content-Length: ")[2]), fields[b"WARC-Payload-Digest"].removeprefix(b"sha1:")
     return {
         "page_id": number(b"WARC-Record-ID"),
         "url": fields[b"WARC-Target-URI"].decode() if b"WARC-Target-URI" in fields else None,
         "record_type": kind,
-        "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]),
-        "payload_digest": fields[b"WARC-Payload-Digest"].decode().removeprefix("sha1:"),
+        "payload_bytes": size,
+        "payload_digest": digest.decode(),
         "refers_to": number(b"WARC-Refers-To"),
         "payload": payload if kind == "response" else None,
     }
@@ -101,6 +110,17 @@ def compress(data: bytes, compressor: zstandard.ZstdCompressor) -> bytes:
     raise ValueError("a record can't be compressed without the bytes that end records")
 
 
+def _samples(rows: DataFrame, date: str) -> list[bytes]:
+    """The records that the dictionary is built from: chosen by narrow columns, so that only their own pages are fetched."""
+    key = F.xxhash64("page_id", "url")
+    chosen = materialize(rows.select(key.alias("key")).distinct().orderBy("key").limit(SAMPLE_RECORDS))
+    keys = [r["key"] for r in chosen.collect()]
+    start = F.substring("payload", 1, SAMPLE_BYTES).alias("start")
+    pages = rows.where(key.isin(keys)).groupBy("page_id", "url").agg(F.min(F.struct("sha1", start)).alias("page"))
+    found = pages.select("page_id", "url", "page.*").orderBy("page_id", "url").collect()
+    return [record(r["page_id"], r["url"], bytes(r["start"]), r["sha1"][:32], None, date) for r in found]
+
+
 def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z") -> None:
     """Archive ``page_id``, ``url`` and ``html`` of every page in ``folder``, which must not exist.
 
@@ -111,9 +131,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
     ).withColumn("sha1", F.sha1("payload"))
-    sample = rows.orderBy(F.xxhash64("page_id", "sha1"), "page_id").select(F.substring("payload", 1, SAMPLE_BYTES).alias("p"), "page_id", "url", "sha1")
-    samples = [record(r["page_id"], r["url"], bytes(r["p"]), r["sha1"][:32], None, date) for r in sample.limit(SAMPLE_RECORDS).collect()]
-    dictionary = build_dictionary(samples)
+    dictionary = build_dictionary(_samples(rows, date))
     copies = rows.groupBy("sha1").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     marked = rows.join(broadcast_if_small(materialize(copies.select("sha1", "first"))), "sha1", "left").select(
         "page_id", "url", "payload", F.unhex("sha1").alias("sha1"), F.when(F.col("page_id") < F.col("first"), F.col("first")).alias("refers_to")
