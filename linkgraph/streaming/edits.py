@@ -38,8 +38,8 @@ def edit_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**trigger) if trigger else writer.trigger(availableNow=True)
     return writer.start()
 
@@ -260,3 +260,47 @@ def daily_contributor_estimates(stream: DataFrame) -> DataFrame:
         stream.groupBy(utc_day.alias("day"))
         .agg(F.approx_count_distinct("contributor", 0.01).cast("double").alias("contributors"))
     )
+
+
+# -- bursts of edits ---------------------------------------------------------------
+
+BURST_COLUMNS = ["page_id", "start_ts", "end_ts", "edits", "contributors"]
+
+
+def edit_bursts(stream: DataFrame, gap: str = "1 hour") -> DataFrame:
+    """Runs of edits to a page with no pause longer than ``gap``: ``BURST_COLUMNS``.
+
+    Spark keeps each burst as keyed state. There is no watermark, so an event counts however late it arrives,
+    and may extend a burst or join two into one. Events are combined within each
+    partition before they are shuffled, so a page in the news sends few rows.
+    Repeated deliveries are dropped by their event id. Hidden contributors are not counted,
+    and events without a save time are in no burst.
+    """
+    events = stream.where("rev_ts is not null").select("edit_id", "page_id", "rev_ts", "contributor").dropDuplicates(["edit_id"])
+    return (
+        events.groupBy("page_id", F.session_window("rev_ts", gap))
+        .agg(
+            F.min("rev_ts").alias("start_ts"),
+            F.max("rev_ts").alias("end_ts"),
+            F.count("*").alias("edits"),
+            F.size(F.collect_set("contributor")).cast("bigint").alias("contributors"),
+        )
+        .select(*BURST_COLUMNS)
+    )
+
+
+def bursts_table(spark: SparkSession, path: str) -> VersionedTable:
+    schema = "page_id bigint, start_ts timestamp, end_ts timestamp, edits bigint, contributors bigint"
+    return VersionedTable(spark, path, lambda s: s.createDataFrame([], schema))
+
+
+def start_edit_bursts(
+    stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None, gap: str = "1 hour"
+) -> StreamingQuery:
+    """Store all bursts anew as a version of the table after every micro-batch."""
+    table = bursts_table(stream.sparkSession, table_path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch_id, batch)
+
+    return _start(edit_bursts(stream, gap), handle, checkpoint, trigger, "complete")

@@ -89,3 +89,11 @@ def approx_daily_contributors(spark: SparkSession, folder: str) -> DataFrame:
     )
     q.awaitTermination()
     return table.read()
+
+
+def stream_edit_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of edits to each page, late events included, to see which pages are in the news."""
+    base = scratch_path(spark, "stream-bursts")
+    q = S.start_edit_bursts(S.edit_stream(spark, _source(folder)), f"{base}/table", f"{base}/ckpt")
+    q.awaitTermination()
+    return S.bursts_table(spark, f"{base}/table").read()

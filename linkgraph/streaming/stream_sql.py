@@ -24,3 +24,14 @@ SELECT time_bucket(INTERVAL 1 HOUR, rev_ts) AS window_start, ns,
        count(*) AS events, count(DISTINCT page_id) AS pages, count(DISTINCT contributor) AS contributors
 FROM ev GROUP BY 1, 2
 """
+
+STREAM_EDIT_BURSTS_SQL = DEDUPE_CTES + """
+, pauses AS (
+    SELECT *, coalesce(rev_ts - lag(rev_ts) OVER (PARTITION BY page_id ORDER BY rev_ts) > INTERVAL 1 HOUR, true) AS starts
+    FROM ev WHERE rev_ts IS NOT NULL
+), numbered AS (
+    SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY page_id ORDER BY rev_ts) AS burst FROM pauses
+)
+SELECT page_id, min(rev_ts) AS start_ts, max(rev_ts) AS end_ts, count(*) AS edits, count(DISTINCT contributor) AS contributors
+FROM numbered GROUP BY page_id, burst
+"""

@@ -101,3 +101,27 @@ def test_hourly_counts_in_micro_batches_equal_batch(spark, tmp_out):
     # a restart with no new input changes nothing
     SE.start_hourly_edit_counts(SE.edit_stream(spark, src), seen, counts, ckpt).awaitTermination()
     assert sorted(tuple(r) for r in SE.hourly_edit_counts(spark, counts).collect()) == want
+
+
+def test_late_events_extend_and_join_bursts_over_restarts(spark, tmp_out):
+    """Edits made up here: the third batch closes the pause between two bursts, the second repeats a delivery."""
+    src, table, ckpt = (os.path.join(tmp_out, x) for x in ("events", "table", "ckpt"))
+    at = lambda minutes: dt.datetime(2026, 6, 1) + dt.timedelta(minutes=minutes)
+    batches = [
+        [(1, 7, at(0), "a"), (2, 7, at(110), "b"), (3, 8, at(0), None)],
+        [(2, 7, at(110), "b"), (4, 7, at(-60), "c"), (5, 8, at(61), "a")],
+        [(6, 7, at(55), "a")],
+    ]
+    found = []
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "edit_id long, page_id long, rev_ts timestamp, contributor string")
+        df.coalesce(1).write.mode("append").parquet(src)
+        SE.start_edit_bursts(SE.edit_stream(spark, src), table, ckpt).awaitTermination()
+        found.append(sorted(tuple(r) for r in SE.bursts_table(spark, table).read().where("page_id = 7").collect()))
+    assert found == [
+        [(7, at(0), at(0), 1, 1), (7, at(110), at(110), 1, 1)],
+        [(7, at(-60), at(0), 2, 2), (7, at(110), at(110), 1, 1)],
+        [(7, at(-60), at(110), 4, 3)],
+    ]
+    others = SE.bursts_table(spark, table).read().where("page_id = 8").collect()
+    assert sorted(tuple(r) for r in others) == [(8, at(0), at(0), 1, 0), (8, at(61), at(61), 1, 1)]
