@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import edits as E
 from ..operators import graph as G
+from ..operators import history as HI
 from ..operators import rank as R
 from ..operators import rank_update as RU
 from ..operators import wikitext as W
@@ -118,3 +119,9 @@ def update_ranks(spark: SparkSession, folder: str) -> DataFrame:
     new = RU.update_scores(stored, shares, materialize(E.graph_changes(_events(spark, folder))))
     before = RU.ranks(stored, shares).withColumnRenamed("rank", "old_rank")
     return before.join(RU.ranks(*new).withColumnRenamed("rank", "new_rank"), "page", "full")
+
+
+def link_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each link of the dump or of an edit appeared and vanished."""
+    columns = ["edit_id", "received_ts", "rev_id", "ns", "title", "action", "rev_ts", "text"]
+    return HI.link_history(T.dump_edges(spark, folder), E.dedupe(T.page_edits(spark, folder), columns))

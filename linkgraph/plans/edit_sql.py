@@ -151,3 +151,20 @@ all_rows AS (
 latest AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY rev_ts DESC, rev_id DESC) AS k FROM all_rows)
 SELECT page_id, ns, title, rev_id, rev_ts, text FROM latest WHERE k = 1 AND action <> 'delete'
 """
+
+# Every state of a page's links has a number; unbroken runs of numbers are one row.
+LINK_HISTORY_SQL = REFRESH_DUMP_GRAPH_SQL.replace("SELECT page, outlinks FROM merged WHERE len(outlinks) > 0", "") + """
+, moments AS (
+    SELECT page, rev_ts, CASE WHEN action = 'delete' THEN []::VARCHAR[] ELSE """ + LINKS_OF.format(t="text") + """ END AS links
+    FROM art WHERE rev_ts IS NOT NULL QUALIFY row_number() OVER (PARTITION BY page, rev_ts ORDER BY rev_id DESC) = 1
+),
+states AS (
+    SELECT page, row_number() OVER (PARTITION BY page ORDER BY rev_ts) AS k, rev_ts, links FROM moments
+    UNION ALL SELECT page, 0, NULL, outlinks FROM dump
+),
+present AS (SELECT DISTINCT s.page, s.k, u.target FROM states s, unnest(s.links) AS u(target)),
+runs AS (SELECT *, k - row_number() OVER (PARTITION BY page, target ORDER BY k) AS run FROM present),
+spans AS (SELECT page, target, min(k) AS first, max(k) AS last FROM runs GROUP BY page, target, run)
+SELECT x.page, x.target, a.rev_ts AS valid_from, b.rev_ts AS valid_to
+FROM spans x LEFT JOIN states a ON a.page = x.page AND a.k = x.first LEFT JOIN states b ON b.page = x.page AND b.k = x.last + 1
+"""

@@ -11,6 +11,7 @@ import os
 import pytest
 
 from linkgraph.operators import edits as E
+from linkgraph.operators import history as HI
 from linkgraph.streaming import edits as SE
 
 SCHEMA = (
@@ -124,3 +125,14 @@ def test_stream_in_micro_batches_equals_batch(spark, events, tmp_out):
     # a restart with no new input changes nothing
     SE.start_current_revisions(SE.edit_stream(spark, src), table, ckpt).awaitTermination()
     assert sorted(SE.current_revisions(spark, table).collect()) == want
+
+
+def test_link_history_restores_past_graphs(spark):
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    edges = spark.createDataFrame([("Old_page", "A"), ("Old_page", "Z"), ("Old_page", "A"), ("Untouched", "A")], "src string, dst string")
+    events = [*EVENTS, ev(90, 8, "Old page", 203, "create", 60, 0, "[[A]]"), ev(91, 8, "Old page", 202, "edit", 60, 0, "[[Never]]")]
+    history = HI.link_history(edges, E.dedupe(spark.createDataFrame(events, SCHEMA))).cache()
+    got = {tuple(r) for r in history.where("page in ('Old_page', 'Untouched')").collect()}
+    assert got == {("Old_page", "A", None, at(50)), ("Old_page", "A", at(60), None), ("Old_page", "Z", None, at(5)), ("Untouched", "A", None, None)}
+    then = {tuple(r) for r in HI.links_at(history, "2026-06-01 00:25:00").collect()}
+    assert then == {("Old_page", "A"), ("Untouched", "A"), ("Ongoing_events", "D"), ("Back_again", "X")}
