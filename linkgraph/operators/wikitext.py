@@ -51,7 +51,7 @@ def parse_pages(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return page_fields(records, keep).filter(F.col("title") != "")
 
 
-def _decoded(text: Column) -> Column:
+def decoded(text: Column) -> Column:
     """XML-escaped text with its entities decoded once."""
     for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(character))
@@ -71,12 +71,12 @@ def page_revisions(records: DataFrame) -> DataFrame:
     fields = {
         "page_id": whole(first(F.col("record"), "id"), "bigint"),
         "ns": whole(first(F.col("record"), "ns"), "int"),
-        "title": F.when(F.col("title") != "", _decoded(F.col("title"))),
+        "title": F.when(F.col("title") != "", decoded(F.col("title"))),
         "rev_id": whole(first(revision, "id"), "bigint"),
         "rev_ts": F.when(time.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"), time.try_cast("timestamp")),
     }
     rows = page_fields(records, ("dump_file", "record"))
-    parsed = rows.select("dump_file", *(c.alias(name) for name, c in fields.items()), _decoded(F.col("body")).alias("text"))
+    parsed = rows.select("dump_file", *(c.alias(name) for name, c in fields.items()), decoded(F.col("body")).alias("text"))
     reason = F.coalesce(*(F.when(F.col(name).isNull(), F.lit(name)) for name in fields))
     return parsed.withColumn("reason", reason)
 

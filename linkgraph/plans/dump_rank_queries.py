@@ -114,11 +114,17 @@ def _micro_order():
     return [F.desc("rank_micro"), F.asc("page")]
 
 
+def positions(edges: DataFrame) -> DataFrame:
+    """All vertices of an edge list ordered by round-8 rank: ``position, page, rank, rank_micro``."""
+    graph = R.prepare_from_edges(edges)
+    ranks = R.iterate(graph)[R.DEFAULT_ITERATIONS]
+    keyed = ranks.withColumn("rank_micro", O.rank_micro(F.col("rank"), graph.n))
+    return O.with_positions(keyed, _micro_order()).select("position", "page", "rank", "rank_micro")
+
+
 def rank_positions(spark: SparkSession, folder: str) -> DataFrame:
     """All vertices ordered by round-8 rank with gap-free positions 1..N."""
-    graph, snaps, _ = _run(spark, folder, [8])
-    keyed = snaps[8].withColumn("rank_micro", O.rank_micro(F.col("rank"), graph.n))
-    return O.with_positions(keyed, _micro_order()).select("position", "page", "rank", "rank_micro")
+    return positions(T.dump_edges(spark, folder))
 
 
 def top_ranked_pages(spark: SparkSession, folder: str, k: int = O.DEFAULT_TOP_K) -> DataFrame:

@@ -66,17 +66,17 @@ RANK_CONVERGENCE_SQL = RANKED + "\n".join(
     for k in range(1, 9)
 ) + "\n"
 
-_MICRO = "CAST(floor(rank * (SELECT n FROM nv) * 1e6 + 0.50007e0) AS BIGINT)"
+MICRO = "CAST(floor(rank * (SELECT n FROM nv) * 1e6 + 0.50007e0) AS BIGINT)"
 
 RANK_POSITIONS_SQL = RANKED + f"""
-, keyed AS (SELECT page, rank, {_MICRO} AS rank_micro FROM r8)
+, keyed AS (SELECT page, rank, {MICRO} AS rank_micro FROM r8)
 SELECT CAST(row_number() OVER (ORDER BY rank_micro DESC, page) AS BIGINT) AS position,
        page, rank, rank_micro
 FROM keyed
 """
 
 TOP_RANKED_PAGES_SQL = RANKED + f"""
-, keyed AS (SELECT page, rank, {_MICRO} AS rank_micro FROM r8)
+, keyed AS (SELECT page, rank, {MICRO} AS rank_micro FROM r8)
 SELECT CAST(row_number() OVER (ORDER BY rank_micro DESC, page) AS BIGINT) AS position, page, rank
 FROM keyed ORDER BY rank_micro DESC, page LIMIT 100
 """
