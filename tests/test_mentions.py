@@ -30,7 +30,7 @@ def plain(articles, edge_tokens, edges, texts):
     longest = max((phrase.count(" ") + 1 for phrase in names), default=0)
     out = Counter()
     for page, body in articles:
-        body = re.sub(r"\[[^\n\r\x85  ]+?\]", lambda m: "\0" if m[0] in edge_tokens else m[0], body or "")
+        body = re.sub(r"\[[^\n\r\x85\u2028\u2029]+?\]", lambda m: "\0" if m[0] in edge_tokens else m[0], body or "")
         for a, b in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")):
             body = body.replace(a, b)
         for stretch in body.split("\0"):
