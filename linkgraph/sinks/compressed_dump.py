@@ -11,15 +11,18 @@ import bz2
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import local_path
 from ..sources.dump import DEFAULT_END_TAG, DEFAULT_START_TAG
 
 RECORDS_PER_STREAM = 100
+#: Pieces of a dump that a task holds at once.
+ROWS_AT_ONCE = 32
 
 
 class _DumpWriter:
@@ -67,6 +70,18 @@ class _DumpWriter:
             self.files.move(self._part(kind), f"{self.folder}/{self.name}.{kind}")
 
 
+@contextmanager
+def few_rows_at_a_time(spark: SparkSession, rows: int = ROWS_AT_ONCE) -> Iterator[None]:
+    """Hand rows to Python functions in small batches, for rows with long texts."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_compressed_dumps(chunks: DataFrame, folder: str, per_stream: int = RECORDS_PER_STREAM) -> int:
     """Write dumps given as ordered pieces ``dump_file, chunk_no, chunk`` to ``folder``; returns how many.
 
@@ -90,4 +105,5 @@ def write_compressed_dumps(chunks: DataFrame, folder: str, per_stream: int = REC
             yield pa.RecordBatch.from_pydict({"dump_file": [writer.name]})
 
     ordered = chunks.where("dump_file is not null and chunk is not null").repartition("dump_file").sortWithinPartitions("dump_file", "chunk_no")
-    return ordered.select("dump_file", "chunk").mapInArrow(write, "dump_file string").count()
+    with few_rows_at_a_time(chunks.sparkSession):
+        return ordered.select("dump_file", "chunk").mapInArrow(write, "dump_file string").count()

@@ -3,6 +3,7 @@
 import bz2
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from linkgraph.sinks.compressed_dump import write_compressed_dumps
 from linkgraph.sources.compressed_dump import read_compressed_dump, stream_table
@@ -28,3 +29,12 @@ def test_round_trip_with_pieces_cut_anywhere(spark, tmp_out, step):
         records = [f"<page><title>Ü {i}</title><id>{i}</id>x</page>" for i in range(n)] + ["<page>same</page>"] * 2
         want += [(name, i // 10 + 1, r) for i, r in enumerate(records)]
     assert sorted(map(tuple, read_compressed_dump(spark, folder).collect())) == sorted(want)
+
+
+def test_long_pieces_are_written_few_at_a_time(spark, tmp_out, monkeypatch):
+    """The batch size holds while dumps are written, and only then."""
+    name, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before, count = spark.conf.get(name), DataFrame.count
+    monkeypatch.setattr(DataFrame, "count", lambda df: seen.append(int(spark.conf.get(name))) or count(df))
+    write_compressed_dumps(spark.createDataFrame([("a.xml", 0, dump(3))], "dump_file string, chunk_no int, chunk string"), f"{tmp_out}/dumps")
+    assert seen and max(seen) <= 100 and spark.conf.get(name) == before
