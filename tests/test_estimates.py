@@ -97,3 +97,11 @@ def test_daily_contributors_estimate(spark, small):
     assert got.keys() == want.keys()
     for day, n in want.items():
         assert got[day] == pytest.approx(n, rel=0.05)
+
+
+def test_rounds_between_checks_are_not_stored(spark, monkeypatch):
+    graph = R.prepare_from_edges(spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "a")], "src string, dst string"))
+    stored, store = [], R.materialize_round
+    monkeypatch.setattr(R, "materialize_round", lambda df: stored.append(df) or store(df))
+    ranks = R.iterate_to_fixed_point(graph, damping=0.5, tolerance=1e-3, check_every=5)
+    assert ranks.count() == 3 and len(stored) <= 3
