@@ -8,6 +8,9 @@ Each page also keeps ``rest``, by how much its score still misses the equation.
 its rest on only while it exceeds ``tolerance * (1 - d)``. Since scores are sums of what such restarts spread, none
 is then off by more than ``tolerance`` of itself. New link lists change the rests of
 the old and new targets only, and from there work goes on as far as the changes are felt.
+
+Pages can be names or numbers. Every round moves them, so :func:`numbers` and :func:`numbered` are worth it for
+larger graphs. Changes add numbers for new names only.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, store
 from .rank import DEFAULT_DAMPING, materialize_keyed, materialize_round
 
 TOLERANCE = 2e-7
@@ -23,6 +26,25 @@ TOLERANCE = 2e-7
 ROUNDS = 4
 
 
+def numbers(lists: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Numbers ``page, id`` for all pages and targets of the link lists ``page, outlinks``; those in ``known`` keep theirs."""
+    names = lists.select(F.explode(F.array_append("outlinks", F.col("page"))).alias("page")).distinct()
+    if known is None:
+        return store(names.select("page", F.monotonically_increasing_id().alias("id")))
+    first = known.agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()[0]
+    new = names.join(known, "page", "left_anti").select("page", (F.monotonically_increasing_id() + first).alias("id"))
+    return known.unionByName(store(new))
+
+
+def numbered(lists: DataFrame, ids: DataFrame) -> DataFrame:
+    """Link lists ``page, outlinks`` with numbers in place of names; an empty list stays."""
+    links = lists.select("page", F.explode_outer("outlinks").alias("dst"))
+    counts = links.groupBy("page", "dst").agg(F.count("*").cast("int").alias("n"))
+    targets = counts.join(ids.toDF("dst", "to"), "dst", "left").join(ids, "page")
+    repeated = F.when(F.col("to").isNotNull(), F.array_repeat("to", F.col("n")))
+    return targets.groupBy(F.col("id").alias("page")).agg(F.flatten(F.collect_list(repeated)).alias("outlinks"))
+
+
 def link_shares(adjacency: DataFrame) -> DataFrame:
     """Link lists ``page, outlinks`` as ``page, shares``: each target with its part of the page's links."""
     links = adjacency.select("page", F.size("outlinks").alias("all"), F.explode("outlinks").alias("dst"))
@@ -42,16 +64,21 @@ def _summed(rows: DataFrame) -> DataFrame:
 def settle(state: DataFrame, shares: DataFrame, damping: float = DEFAULT_DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Pass rests on until none is too large: ``page, score, rest``, for all pages reached.
 
-    ``shares`` is best stored partitioned on ``page``; then only the sums move in a round.
+    ``shares`` is best stored partitioned on ``page``; then only the sums move in a round. The state is hashed, so
+    that the much larger link lists need not be sorted.
     """
     large = lambda: F.abs("rest") > tolerance * (1 - damping)
+    passed = F.when(large(), F.col("rest")).otherwise(0.0)
+    own = F.array(F.struct(F.col("page").alias("dst"), F.lit(None).cast("double").alias("share")))
+    ends = F.when(large() & F.col("shares").isNotNull(), F.concat(own, F.col("shares"))).otherwise(own)
+    stays = F.col("share").isNull()
+    score = F.when(stays, F.col("score") + passed).otherwise(0.0).alias("score")
+    rest = F.when(stays, F.col("rest") - passed).otherwise(damping * F.col("share") * F.col("rest")).alias("rest")
     while state.where(large()).limit(1).count():
         for _ in range(ROUNDS):
-            passed = F.when(large(), F.col("rest")).otherwise(0.0)
-            own = F.array(_rows("page", F.col("score") + passed, F.col("rest") - passed))
-            onward = F.transform("shares", lambda x: _rows(x["dst"], F.lit(0.0), damping * x["share"] * F.col("rest")))
-            spread = F.when(large() & F.col("shares").isNotNull(), F.concat(own, onward)).otherwise(own)
-            state = _summed(state.join(shares, "page", "left").select(F.inline(spread)))
+            # an outer inline, since Spark would build the lists twice to filter empty ones
+            links = state.hint("shuffle_hash").join(shares, "page", "left").select("score", "rest", F.inline_outer(ends))
+            state = _summed(links.select(F.col("dst").alias("page"), score, rest))
         state = materialize_round(state)
     return state
 

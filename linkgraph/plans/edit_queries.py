@@ -14,7 +14,7 @@ from ..operators import history as HI
 from ..operators import rank as R
 from ..operators import rank_update as RU
 from ..operators import wikitext as W
-from ..session import materialize, scratch_path
+from ..session import materialize, scratch_path, store
 from ..sinks.page_store import PageStore, event_revisions
 from . import tables as T
 
@@ -113,12 +113,17 @@ def rank_by_edit_interest(spark: SparkSession, folder: str) -> DataFrame:
 def update_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the dump graph once, then bring the stored ranks up to date with the edits: ``page, old_rank, new_rank``."""
     path = scratch_path(spark, "rank-scores")
-    shares = R.materialize_keyed(RU.link_shares(G.build_adjacency(T.dump_edges(spark, folder))), "page")
+    lists = store(G.build_adjacency(T.dump_edges(spark, folder)))
+    ids = RU.numbers(lists)
+    shares = R.materialize_keyed(RU.link_shares(RU.numbered(lists, ids)), "page")
     RU.rank_scores(shares).write.parquet(path)
     stored = spark.read.parquet(path)
-    new = RU.update_scores(stored, shares, materialize(E.graph_changes(_events(spark, folder))))
+    changes = store(E.graph_changes(_events(spark, folder)))
+    ids = RU.numbers(changes, ids)
+    new = RU.update_scores(stored, shares, materialize(RU.numbered(changes, ids)))
     before = RU.ranks(stored, shares).withColumnRenamed("rank", "old_rank")
-    return before.join(RU.ranks(*new).withColumnRenamed("rank", "new_rank"), "page", "full")
+    both = before.join(RU.ranks(*new).withColumnRenamed("rank", "new_rank"), "page", "full")
+    return both.withColumnRenamed("page", "id").join(ids, "id").select("page", "old_rank", "new_rank")
 
 
 def link_history(spark: SparkSession, folder: str) -> DataFrame:

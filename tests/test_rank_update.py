@@ -59,6 +59,25 @@ def test_a_change_reaches_only_pages_that_feel_it(spark):
     assert {r["page"] for r in moved.collect()} == {"a3", "a4", "a5"}
 
 
+def test_names_keep_their_numbers_when_changes_add_some(spark):
+    frame = lambda lists: spark.createDataFrame(list(lists.items()), LISTS)
+    ids = RU.numbers(frame({"a": ["b", "b", "red"], "b": ["a"]}))
+    changes = frame({"a": [], "new": ["a", "later", "a"]})
+    more = RU.numbers(changes, ids)
+    before, after = ({r["page"]: r["id"] for r in x.collect()} for x in (ids, more))
+    assert before.keys() == {"a", "b", "red"} and after.keys() == before.keys() | {"new", "later"}
+    assert before.items() <= after.items() and len(set(after.values())) == 5
+    lists = {r["page"]: sorted(r["outlinks"]) for r in RU.numbered(changes, more).collect()}
+    assert lists == {after["a"]: [], after["new"]: sorted([after["a"], after["later"], after["a"]])}
+
+
+def test_numbered_pages_are_ranked_by_number(spark):
+    lists = spark.createDataFrame([("a", ["b"]), ("b", ["a", "c"])], LISTS)
+    shares = RU.link_shares(RU.numbered(lists, RU.numbers(lists)))
+    state = RU.rank_scores(materialize_keyed(shares, "page"), DAMPING)
+    assert dict(state.dtypes)["page"] == "bigint"
+
+
 def test_no_changes_and_no_graph(spark):
     empty = spark.createDataFrame([], LISTS)
     shares = RU.link_shares(empty)
