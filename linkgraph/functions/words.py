@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 
+#: Parts that a stored index of words is cut into.
+BUCKETS = 64
+
 
 def words(text: Column) -> Column:
     """The words of ``text`` in order, as an array."""
@@ -15,4 +18,9 @@ def words(text: Column) -> Column:
 
 def plain_words(text: Column) -> Column:
     """The words of ``text`` in order, joined by single spaces."""
-    return F.array_join(words(text), " ")
+    return F.lower(F.trim(F.regexp_replace(text, WORD_PATTERN.replace("[", "[^", 1), " ")))
+
+
+def word_bucket(word: Column, buckets: int = BUCKETS) -> Column:
+    """The part of a stored index that holds ``word``."""
+    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")

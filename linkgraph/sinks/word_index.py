@@ -6,21 +6,15 @@ A search lists one folder, and the value ranges kept in the files skip all block
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+from ..functions.words import BUCKETS, word_bucket
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
-
-
-def write_word_index(index: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Write ``word, page, occurrences, position`` to a new folder."""
-    order = ["bucket", "word", "position"]
-    rows = index.withColumn("bucket", _bucket(F.col("word"), buckets))
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
+def write_word_index(index: DataFrame, path: str) -> None:
+    """Write the rows of :func:`linkgraph.operators.word_index.word_index`, ranged and sorted as they are, to a new folder."""
+    index.write.partitionBy("bucket").parquet(path)
 
 
 def read_word_index(spark: SparkSession, path: str) -> DataFrame:
@@ -31,8 +25,8 @@ def read_word_index(spark: SparkSession, path: str) -> DataFrame:
 def find_word(spark: SparkSession, path: str, word: str, buckets: int = BUCKETS) -> DataFrame:
     """The pages that hold ``word``, most important first: ``page, occurrences, position``.
 
-    ``buckets`` must be what the index was written with.
+    ``buckets`` must be what the index was made with.
     """
     wanted = F.lower(F.lit(word))
-    rows = spark.read.parquet(path).where((F.col("bucket") == _bucket(wanted, buckets)) & (F.col("word") == wanted))
+    rows = spark.read.parquet(path).where((F.col("bucket") == word_bucket(wanted, buckets)) & (F.col("word") == wanted))
     return rows.select("page", "occurrences", "position").orderBy("position")

@@ -130,12 +130,16 @@ def pieces_from_chunks(
     )
 
     # 2. Split every adjusted chunk on the start tag. Part 0 continues the piece
-    #    of an earlier tag; parts 1.. start pieces of this chunk.
-    parts = adjusted.select(
+    #    of an earlier tag; parts 1.. start pieces of this chunk. Only the pieces that
+    #    end in their chunk need the whole split; the first and last parts are cut off alone.
+    ends = adjusted.select(
         "dump_file", "chunk_no", "has_next", "prev_has_tag",
-        F.split(F.col("text"), tag_re, -1).alias("parts"),
+        F.col("text").contains(start_tag).alias("has_tag"), "text",
+    )
+    parts = adjusted.select(
+        "dump_file", "chunk_no", "has_next", F.split(F.col("text"), tag_re, -1).alias("parts")
     ).select(
-        "dump_file", "chunk_no", "has_next", "prev_has_tag",
+        "dump_file", "chunk_no", "has_next",
         F.size("parts").alias("n_parts"),
         F.posexplode("parts").alias("piece_no", "piece"),
     )
@@ -152,7 +156,7 @@ def pieces_from_chunks(
     #    owner of a chunk's leading part is the nearest earlier chunk with a tag:
     #    the previous chunk, or, after a run of chunks without tags (inside a
     #    record longer than a chunk), the chunk before that run.
-    tagless = parts.filter(F.col("n_parts") == 1).select("dump_file", "chunk_no")
+    tagless = ends.filter(~F.col("has_tag")).select("dump_file", "chunk_no")
     island = Window.partitionBy("dump_file").orderBy("chunk_no")
     run_owner = (
         tagless.withColumn("grp", F.col("chunk_no") - F.row_number().over(island))
@@ -163,7 +167,7 @@ def pieces_from_chunks(
             F.when(F.col("start") > 0, F.col("start") - 1).alias("run_owner"),
         )
     )
-    lead_rows = parts.filter((F.col("piece_no") == 0) & (F.col("chunk_no") > 0))
+    lead_rows = ends.filter(F.col("chunk_no") > 0).withColumn("piece", F.substring_index("text", start_tag, 1))
     direct = lead_rows.filter(F.col("prev_has_tag")).select(
         "dump_file", (F.col("chunk_no") - 1).alias("owner"), F.col("chunk_no").alias("seq"), "piece"
     )
@@ -174,12 +178,13 @@ def pieces_from_chunks(
         .filter(F.col("run_owner").isNotNull())
         .select("dump_file", F.col("run_owner").alias("owner"), F.col("chunk_no").alias("seq"), "piece")
     )
-    open_tails = parts.filter(own & last & F.col("has_next")).select(
+    tags = (F.length("text") - F.length(F.replace("text", F.lit(start_tag), F.lit("")))) / len(start_tag)
+    open_tails = ends.filter(F.col("has_tag") & F.col("has_next")).select(
         "dump_file",
         F.col("chunk_no").alias("owner"),
         F.lit(0).cast("int").alias("seq"),
-        "piece",
-        "piece_no",
+        F.substring_index("text", start_tag, -1).alias("piece"),
+        tags.cast("int").alias("piece_no"),
     )
     spanning = (
         open_tails.unionByName(direct, allowMissingColumns=True)

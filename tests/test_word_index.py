@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from linkgraph.functions.words import plain_words, words
 from linkgraph.operators import word_index as WI
 from linkgraph.sinks import word_index as store
 
@@ -33,6 +35,26 @@ def test_words_and_positions(articles, order, block):
     }
 
 
+def test_counted_words_move_once(articles, order):
+    plan = WI.word_index(articles, order)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_stored_files_are_sorted(spark, articles, order, tmp_out):
+    path = os.path.join(tmp_out, "index")
+    store.write_word_index(WI.word_index(articles, order, 1, buckets=2), path)
+    files = {}
+    for r in spark.read.parquet(path).select("*", "_metadata.file_path").collect():
+        files.setdefault(r.file_path, []).append((r.word, r.position))
+    assert sum(map(len, files.values())) == 12 and all(rows == sorted(rows) for rows in files.values())
+
+
+def test_plain_words_are_the_words_in_order(spark):
+    texts = [("",), (None,), (" _A\u0301É--3x\n",), ("ΟΔΟΣ'Α ΣΑΣ. İ",), ("...",)]
+    rows = spark.createDataFrame(texts, "text string").select(plain_words(F.col("text")).alias("plain"), F.array_join(words(F.col("text")), " ").alias("joined"))
+    assert all(r.plain == r.joined for r in rows.collect())
+
+
 def test_reading_one_word_lists_one_bucket(spark, articles, order, tmp_out):
     path = os.path.join(tmp_out, "index")
     store.write_word_index(WI.word_index(articles, order), path)
